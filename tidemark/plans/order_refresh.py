@@ -323,7 +323,7 @@ SELECT strftime(c, '%Y-%m-%d %H:%M:%S') AS extract_date, c AS cutoff
 FROM (SELECT date_trunc('second', max(load_ts)) - INTERVAL 12 HOUR AS c FROM orders_loaded)
 """
 
-_DELTA_CTES = """
+REFRESH_CTES_SQL = """
 WITH wm AS (
   SELECT date_trunc('second', max(load_ts)) - INTERVAL 12 HOUR AS cutoff FROM orders_loaded
 ), extracted AS (
@@ -341,11 +341,11 @@ WITH wm AS (
 )
 """
 
-ENRICHED_DELTA_SQL = _DELTA_CTES + "SELECT * FROM delta"
+ENRICHED_DELTA_SQL = REFRESH_CTES_SQL + "SELECT * FROM delta"
 
-UPSERTED_SNAPSHOT_SQL = _DELTA_CTES + "SELECT * FROM snapshot"
+UPSERTED_SNAPSHOT_SQL = REFRESH_CTES_SQL + "SELECT * FROM snapshot"
 
-APPENDED_HISTORY_SQL = _DELTA_CTES + """
+APPENDED_HISTORY_SQL = REFRESH_CTES_SQL + """
 SELECT * FROM delta
 UNION ALL
 SELECT h.* FROM orders_flat h LEFT JOIN delta d ON h.order_key = d.order_key
