@@ -1,0 +1,31 @@
+"""Place values among sorted bounds with a balanced comparison tree.
+
+``count_below(value, bounds)`` is the number of bounds strictly below
+``value``: a binary search written as nested ``CASE WHEN``, so each row
+costs about log2(len(bounds)) comparisons and stays in generated code,
+instead of one comparison per bound.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Beyond this many bounds the tree grows too large for generated code.
+MAX_TREE_BOUNDS = 1024
+
+
+def count_below(value: Column, bounds: Sequence[Column]) -> Column:
+    """Number of ``bounds`` (sorted ascending constants) strictly below ``value``."""
+    if len(bounds) > MAX_TREE_BOUNDS:
+        return F.size(F.filter(F.array(*bounds), lambda b: b < value))
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(bounds[mid] < value, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(bounds))

@@ -18,6 +18,7 @@ from tidemark.functions.jsonargs import (
     string_field,
 )
 from tidemark.functions.timestamps import date_suffix, try_parse_timestamp_text
+from tidemark.operators.buckets import count_below
 from tidemark.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_bounded
 from tidemark.operators.watermark import watermark_lookback
 from tidemark.plans.order_refresh import SNAPSHOT_PREFIX
@@ -94,7 +95,8 @@ def request_delta_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per runnable order refresh request: feed rows its cutoff extracts and rows left after enrichment.
 
     The feed is read once.  Each feed row falls into the bucket ``b`` =
-    number of distinct request cutoffs strictly before its load time; a
+    number of distinct request cutoffs strictly before its load time (found
+    by a binary search over the sorted cutoffs); a
     request whose cutoff ranks ``j`` (1-based) extracts exactly the rows of
     buckets ``>= j``.  Only per-bucket counts (one per cutoff) meet the
     requests, so no feed row is paired with a request.
@@ -110,7 +112,8 @@ def request_delta_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
         return requests.select("request_id", "extract_ts",
                                F.lit(0).cast("long").alias("extracted_rows"),
                                F.lit(0).cast("long").alias("delta_rows"))
-    bounds = F.array(*[F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in ordered])
+    bound_values = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in ordered]
+    bounds = F.array(*bound_values)
 
     region_rows = (read_table(spark, base_dir, "region_map")
                    .groupBy("r_code").agg(F.count(F.lit(1)).alias("map_rows")))
@@ -118,7 +121,7 @@ def request_delta_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     weighted = feed.select("load_ts", "r_code").join(
         broadcast_if_bounded(region_rows, DIMENSION_BROADCAST_ROWS), "r_code", "left")
     per_bucket = (weighted
-                  .select(F.size(F.filter(bounds, lambda e: e < F.col("load_ts"))).alias("bucket"),
+                  .select(count_below(F.col("load_ts"), bound_values).alias("bucket"),
                           F.coalesce(F.col("map_rows"), F.lit(0)).alias("map_rows"))
                   .groupBy("bucket")
                   .agg(F.count(F.lit(1)).alias("rows"), F.sum("map_rows").alias("joined")))
