@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns the same rows as DuckDB does."""
+"""Every query with an SQL statement of its result returns the same rows as DuckDB does."""
 
 import pytest
 
@@ -95,6 +95,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_its_sql(spark, data_root, folder, query, sql):
     base = f"{data_root}/{folder}"
     assert_same_rows(query(spark, base).toPandas(), duck(base, sql))

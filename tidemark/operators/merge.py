@@ -4,8 +4,8 @@
 in the delta goes, all delta rows come in.  The delta is not de-duplicated,
 and NULL keys never match, so history rows without a key stay.
 
-``append_as_written`` is the merge the way the original job's SQL reads: a
-left outer join without an ``IS NULL`` filter, so every history row is kept
+``append_as_written`` is a left outer join of history to the delta with no
+``IS NULL`` filter, so every history row is kept
 and repeated once per matching delta row.  It is computed from per-key
 counts of the delta, so a hot key is counted map-side instead of joined
 row by row.

@@ -17,5 +17,7 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder below the checkpoint root and read it back."""
     spark = df.sparkSession
     target = fresh_work_dir(spark, label)
-    df.write.mode("errorifexists").parquet(target)
+    # The input usually keeps the partitioning of a large, mostly pruned scan;
+    # rebalancing lets adaptive execution write a few well-sized files.
+    df.hint("rebalance").write.mode("errorifexists").parquet(target)
     return spark.read.schema(df.schema).parquet(target)

@@ -192,7 +192,7 @@ def json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
                            string_field(parse_json_object(F.col("args")), "dep_list").alias("dep_list"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------ expected results as SQL (DuckDB)
 
 
 EMPLOYEES_BY_STATE_SQL = "SELECT name, dept, NULLIF(state, '') AS state FROM employees"

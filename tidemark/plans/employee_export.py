@@ -141,7 +141,7 @@ def employee_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------ expected results as SQL (DuckDB)
 
 EXPORTED_EMPLOYEES_SQL = """
 SELECT name, dept, NULLIF(state, '') AS state FROM employees WHERE dept_code IN ('OP', 'FI')

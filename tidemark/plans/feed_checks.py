@@ -9,7 +9,7 @@ of the rows is combined map-side before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,6 +153,16 @@ def region_enrichment_loss(spark: SparkSession, base_dir: str) -> DataFrame:
                      .otherwise(F.lit("multiplied")).alias("outcome")))
 
 
+def share_of_total(count_col: str) -> Column:
+    """A group's count divided by the sum over all groups.
+
+    Applied to an already aggregated result (one row per lag, code or
+    state), so the sum runs over the group rows, not the table, and the
+    table is scanned once.
+    """
+    return F.col(count_col) / F.sum(count_col).over(Window.partitionBy())
+
+
 def lag_days(order_date: Column, load_ts: Column) -> Column:
     """Calendar days from the order date to the load date (negative when loaded earlier)."""
     return F.datediff(F.to_date(load_ts), order_date)
@@ -175,8 +185,7 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     per_lag = (_timed(read_table(spark, base_dir, "order_feed"))
                .groupBy(lag_days(F.col("order_date"), F.col("load_ts")).alias("lag_days"))
                .agg(F.count(F.lit(1)).alias("rows"), F.max("load_ts").alias("newest_load_ts")))
-    total = per_lag.agg(F.sum("rows")).scalar()
-    return per_lag.select("lag_days", "rows", (F.col("rows") / total).alias("share"),
+    return per_lag.select("lag_days", "rows", share_of_total("rows").alias("share"),
                           "newest_load_ts")
 
 
@@ -209,8 +218,8 @@ def approx_heavy_regions(spark: SparkSession, base_dir: str, share: float = 0.05
     """
     per_code = (read_table(spark, base_dir, "order_feed").groupBy("r_code")
                 .agg(F.count(F.lit(1)).alias("rows_est")))
-    total = per_code.agg(F.sum("rows_est")).scalar()
-    return per_code.where(F.col("rows_est") >= F.lit(share) * total)
+    return (per_code.withColumn("_share", share_of_total("rows_est"))
+            .where(F.col("_share") >= share).drop("_share"))
 
 
 def approx_load_lag_quantiles(spark: SparkSession, base_dir: str,
@@ -225,7 +234,7 @@ def approx_load_lag_quantiles(spark: SparkSession, base_dir: str,
                               F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------ expected results as SQL (DuckDB)
 
 QUARANTINE_REASONS_SQL = """
 SELECT f.*,

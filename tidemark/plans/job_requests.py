@@ -139,7 +139,7 @@ def request_delta_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("request_id", "extract_ts", "extracted_rows", "delta_rows"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------ expected results as SQL (DuckDB)
 
 SNAPSHOT_PATHS_SQL = """
 SELECT request_id, CAST(submitted_at AS DATE) AS run_date,

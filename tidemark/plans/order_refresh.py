@@ -105,7 +105,7 @@ def refresh(inputs: OrderInputs, prefix: str, run_date: dt.date,
     """Run one refresh and publish its snapshot; returns where it went.
 
     ``merge="upsert"`` overwrites the run date's directory (a rerun replaces
-    it); ``merge="append"`` appends, as the original job does.  With
+    it); ``merge="append"`` appends, so a same-day rerun adds a second copy.  With
     ``use_watermark`` the cutoff comes from ``inputs.loaded``; otherwise
     ``cutoff_text`` is used as given (None loads everything timed).
     """
@@ -156,7 +156,7 @@ def history_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merge as the original job writes it: history rows kept, repeated per matching delta row."""
+    """The append merge: all delta rows plus history rows kept, repeated per matching delta row."""
     inputs = load_order_inputs(spark, base_dir)
     delta, n = _staged_delta(inputs)
     return merge_delta(inputs.history, delta, n, "append")
@@ -172,7 +172,7 @@ def incremental_refresh(spark: SparkSession, base_dir: str, prefix: str | None =
 def incremental_refresh_as_written(spark: SparkSession, base_dir: str,
                                    prefix: str | None = None,
                                    run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The load with the original append merge and append-mode snapshot, read back."""
+    """The load with the append merge and an append-mode snapshot, read back."""
     run = refresh(load_order_inputs(spark, base_dir), _default_prefix(spark, prefix),
                   run_date, merge="append")
     return read_snapshot(spark, run.path)
@@ -314,7 +314,7 @@ def weekly_refresh_replay(spark: SparkSession, base_dir: str, prefix: str | None
     return out
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------ expected results as SQL (DuckDB)
 # Each statement runs over the raw tables registered as views under their
 # own names and states what the query of the same purpose returns.
 

@@ -22,6 +22,7 @@ from tidemark.operators.multiset import multiset_difference, multiset_overlap, s
 from tidemark.operators.staging import stage_table
 from tidemark.operators.watermark import after_cutoff, at_or_before_cutoff, resolve_cutoff
 from tidemark.functions.timestamps import timestamp_literal
+from tidemark.plans.feed_checks import share_of_total
 from tidemark.plans.order_refresh import REFRESH_CTES_SQL, load_order_inputs, run_cutoff
 from tidemark.sources.tables import HISTORY_COLUMNS, LOADED_COLUMNS, read_table
 
@@ -56,8 +57,7 @@ def state_load_share(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = load_order_inputs(spark, base_dir)
     per_state = (enriched_delta(inputs.feed, inputs.region_map, run_cutoff(inputs))
                  .groupBy("state").agg(F.count(F.lit(1)).alias("rows")))
-    total = per_state.agg(F.sum("rows")).scalar()
-    return per_state.select("state", "rows", (F.col("rows") / total).alias("share"))
+    return per_state.select("state", "rows", share_of_total("rows").alias("share"))
 
 
 def daily_state_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def reread_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
                           (F.col("left_rows") - F.col("overlap_rows")).alias("new_rows"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------ expected results as SQL (DuckDB)
 
 
 DELTA_KEY_CONFLICTS_SQL = REFRESH_CTES_SQL + """

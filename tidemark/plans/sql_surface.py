@@ -150,7 +150,7 @@ def sql_execute_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------ expected results as SQL (DuckDB)
 
 SELECTED_DEPARTMENTS_SQL = """
 SELECT name, dept, state FROM employees WHERE dept_code IN ('OP', 'FI')

@@ -251,7 +251,7 @@ def stream_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert(history, latest)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------ expected results as SQL (DuckDB)
 
 
 STREAMED_DELTA_SQL = _CTES + "SELECT * FROM delta"
