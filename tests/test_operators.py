@@ -77,3 +77,27 @@ def test_count_below_matches_a_linear_count(spark):
     for v in values:
         if v is not None:
             assert got[v] == sum(b < v for b in bounds)
+
+
+KEYED = st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 2))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(history=st.lists(KEYED, max_size=10), delta=st.lists(KEYED, max_size=10))
+def test_merge_laws(spark, history, delta):
+    from tidemark.operators.merge import append_as_written, upsert
+
+    h = spark.createDataFrame(history, "order_key int, qty int")
+    d = spark.createDataFrame(delta, "order_key int, qty int")
+    delta_keys = Counter(k for k, _ in delta if k is not None)
+    appended = append_as_written(h, d).collect()
+    assert len(appended) == len(delta) + sum(max(1, delta_keys[k] if k is not None else 0)
+                                             for k, _ in history)
+    upserted = upsert(h, d)
+    got = Counter(tuple(r) for r in upserted.collect())
+    expected = Counter(delta) + Counter(r for r in history if r[0] is None or r[0] not in delta_keys)
+    assert got == expected
+    # applying the delta again changes nothing for non-NULL keys
+    again = Counter(tuple(r) for r in upsert(upserted, d).collect())
+    assert Counter({r: n for r, n in again.items() if r[0] is not None}) == \
+        Counter({r: n for r, n in got.items() if r[0] is not None})
