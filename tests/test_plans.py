@@ -50,3 +50,14 @@ def test_export_partitions_keep_text_and_share_the_null_directory(spark, data_ro
     dirs = {os.path.basename(d) for d in glob.glob(out + "/state=*")}
     assert "state=__HIVE_DEFAULT_PARTITION__" in dirs
     assert all(not d.endswith("=") for d in dirs)
+
+
+def test_cached_delta_is_read_from_memory_by_both_branches(spark, data_root):
+    from tidemark.plans import building_blocks as bb
+
+    df = bb.cache_table(spark, f"{data_root}/sf0.001")
+    text = plan(df)
+    # both union branches scan the cached relation, not the files
+    assert text.split("\n\n")[0].count("Scan In-memory table delta_cached") == 2
+    df.count()
+    spark.catalog.uncacheTable("delta_cached")

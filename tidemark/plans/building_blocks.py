@@ -78,6 +78,8 @@ def temp_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def cache_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched delta cached under a view name and read twice from the cache."""
     inputs = load_order_inputs(spark, base_dir)
+    if spark.catalog.tableExists("delta_cached"):
+        spark.catalog.uncacheTable("delta_cached")
     enriched_delta(inputs.feed, inputs.region_map, run_cutoff(inputs)) \
         .createOrReplaceTempView("delta_cached")
     spark.catalog.cacheTable("delta_cached")
