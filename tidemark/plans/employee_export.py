@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.jsonargs import load_job_argument, parse_sql_string_list
 from tidemark.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_bounded
-from tidemark.plans.job_requests import EMPLOYEE_EXPORT, decoded_requests
+from tidemark.plans.job_requests import DECODED_REQUESTS_SQL, EMPLOYEE_EXPORT, decoded_requests
 from tidemark.session import fresh_work_dir
 from tidemark.sinks.orc import read_orc, write_partitioned_orc
 from tidemark.sources.tables import read_table
@@ -168,7 +168,6 @@ FROM employees GROUP BY ALL HAVING count(*) >= 2
 
 
 def _requests_sql(tail: str) -> str:
-    from tidemark.plans.job_requests import DECODED_REQUESTS_SQL
     return ("WITH d AS (" + DECODED_REQUESTS_SQL + "), "
             "rc AS (SELECT DISTINCT request_id, unnest(dep_codes) AS code FROM d "
             "WHERE job_name = 'employee_export' AND valid) " + tail)
