@@ -1,5 +1,7 @@
 """The spark-submit entry points run the jobs from a table folder and one JSON argument."""
 
+from collections import Counter
+
 import pytest
 
 from tidemark.jobs import main
@@ -19,7 +21,7 @@ def test_order_refresh_from_argument_equals_watermark_run(spark, data_root, tmp_
     main(["order-refresh", base, prefix, '{"extract_date": "%s"}' % text, "--run-date", "2025-12-26"])
     by_argument = read_snapshot(spark, prefix + "2025-12-26")
     by_watermark = incremental_refresh(spark, base, prefix=str(tmp_path / "wm_"))
-    assert sorted(by_argument.collect()) == sorted(by_watermark.collect())
+    assert Counter(by_argument.collect()) == Counter(by_watermark.collect())
 
 
 def test_order_refresh_needs_an_argument_or_the_watermark(spark, data_root, tmp_path):
