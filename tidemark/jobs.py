@@ -6,7 +6,9 @@ the way the jobs are submitted by a scheduler:
     spark-submit tidemark/jobs.py order-refresh /data/orders s3a://wh/orders_flat_ \\
         '{"extract_date": "2025-12-19 18:41:07"}' --run-date 2025-12-26
     spark-submit tidemark/jobs.py order-refresh /data/orders s3a://wh/orders_flat_ --watermark
-    spark-submit tidemark/jobs.py employee-export /data/staff s3a://out/emp '{"dep_list": "'"'"'OP'"'"'"}'
+    spark-submit tidemark/jobs.py employee-export /data/staff s3a://out/emp "$(cat args.json)"
+
+where args.json holds {"dep_list": "'OP','FI'"}.
 
 The session (cluster, memory, shuffle partitions, ``spark.checkpoint.dir``)
 comes from ``spark-submit``; failures raise and end the job with an error.
