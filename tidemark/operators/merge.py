@@ -34,8 +34,18 @@ def delta_keys(delta: DataFrame, key: str = "order_key") -> DataFrame:
 def upsert(history: DataFrame, delta: DataFrame, key: str = "order_key",
            broadcast_keys: bool | None = None,
            max_broadcast_rows: int = KEY_BROADCAST_ROWS) -> DataFrame:
-    """Delta rows plus the history rows whose key is NULL or absent from the delta."""
-    keys = _maybe_broadcast(delta_keys(delta, key), broadcast_keys, max_broadcast_rows)
+    """Delta rows plus the history rows whose key is NULL or absent from the delta.
+
+    When the delta is small enough its keys are broadcast as they are (a
+    hash relation absorbs repeats, so no shuffle is spent on de-duplicating
+    them); otherwise the distinct keys meet history in a shuffle anti-join.
+    """
+    if broadcast_keys is None:
+        broadcast_keys = has_at_most(delta, max_broadcast_rows)
+    if broadcast_keys:
+        keys = F.broadcast(delta.select(key).where(F.col(key).isNotNull()))
+    else:
+        keys = delta_keys(delta, key)
     kept = history.join(keys, key, "left_anti")
     return delta.select(*history.columns).unionByName(kept)
 
