@@ -173,3 +173,23 @@ def test_order_job_rejects_bad_arguments_before_writing(spark, tables):
                         join_path(work, "orders_flat_"), D(2024, 3, 8))
     assert run.delta_rows == 3
 
+
+
+def test_in_place_upsert_rewrites_only_touched_days(spark, data_root):
+    from tidemark.plans.order_refresh import (
+        load_order_inputs,
+        publish_snapshot,
+        run_cutoff,
+        upsert_in_place,
+    )
+
+    base = f"{data_root}/odd"
+    inputs = load_order_inputs(spark, base)
+    prefix = join_path(fresh_work_dir(spark, "in-place"), "orders_flat_")
+    path = publish_snapshot(inputs.history, prefix, D(2025, 12, 19))
+    before = {p for p in os.listdir(path) if p.startswith("order_date=")}
+    delta = enriched_delta(inputs.feed, inputs.region_map, run_cutoff(inputs))
+    rewritten = upsert_in_place(spark, path, delta)
+    expected = upsert(inputs.history, delta)
+    assert rows(read_snapshot(spark, path)) == rows(expected)
+    assert 0 < rewritten < len(before | {p for p in os.listdir(path) if p.startswith("order_date=")})

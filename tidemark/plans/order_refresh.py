@@ -369,3 +369,37 @@ UNION ALL
  EXCEPT ALL
  SELECT order_key, qty, price, r_code, order_date, load_ts, channel FROM orders_loaded)
 """
+
+
+def touched_dates(history: DataFrame, delta: DataFrame, delta_rows: int) -> DataFrame:
+    """Order dates an upsert of ``delta`` changes: its own dates and those of replaced rows.
+
+    Finding replaced rows reads only history's key and date columns.
+    """
+    keys = delta.select("order_key").where(F.col("order_key").isNotNull())
+    keys = F.broadcast(keys) if delta_rows <= KEY_BROADCAST_ROWS else keys.distinct()
+    replaced = history.select("order_key", "order_date").join(keys, "order_key", "left_semi")
+    return replaced.select("order_date").unionByName(delta.select("order_date")).distinct()
+
+
+def upsert_in_place(spark: SparkSession, history_path: str, delta: DataFrame) -> int:
+    """Upsert ``delta`` into the order-date-partitioned ORC history at ``history_path``.
+
+    Only touched order-date partitions are rewritten (dynamic partition
+    overwrite); the others are neither read in full nor written.  Because a
+    key may move to another date, the touched set includes the dates of the
+    rows it replaces, so no stale row survives.  The rewrite set is staged
+    first, since a dataset cannot be overwritten while it is being read.
+    Returns the number of rewritten partitions.
+    """
+    delta = stage_table(delta.select(*[f.name for f in ORDERS_FLAT.fields]), "delta")
+    n = delta.count()
+    history = read_snapshot(spark, history_path)
+    dates = stage_table(touched_dates(history, delta, n), "touched-dates")
+    affected = history.join(F.broadcast(dates), history["order_date"].eqNullSafe(dates["order_date"]),
+                            "left_semi")
+    rewrite = stage_table(merge_delta(affected, delta, n, "upsert"), "rewrite")
+    (rewrite.hint("rebalance", "order_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
+     .option("compression", "zlib").orc(history_path))
+    return dates.count()
