@@ -133,7 +133,7 @@ def test_latest_upsert_does_not_depend_on_batching(setup):
         state, ck = join_path(work, f"latest{per_trigger}"), join_path(work, f"ck{per_trigger}")
         s = fs.read_feed_stream(spark, source + "/*", max_files_per_trigger=per_trigger)
         fs.upsert_latest_stream(s, region, CUTOFF, state, ck)
-        version = fs.last_version(spark, state, ck)
+        version = fs.last_version(spark, ck)
         latest = read_orc(spark, join_path(state, f"batch={version}"), fs.LATEST_SCHEMA)
         results.append(bag(upsert(history, latest.drop("load_ts"))))
     assert results[0] == results[1]

@@ -170,7 +170,7 @@ def upsert_latest_stream(stream: DataFrame, region_map: DataFrame, cutoff_text:
                          .option("checkpointLocation", checkpoint))
 
 
-def last_version(spark: SparkSession, state_path: str, checkpoint: str) -> int | None:
+def last_version(spark: SparkSession, checkpoint: str) -> int | None:
     """The last committed batch id of a stream, from its checkpoint's commit log."""
     commits = spark.read.text(join_path(checkpoint, "commits")).inputFiles()
     ids = [int(p.rstrip("/").rsplit("/", 1)[-1]) for p in commits
@@ -243,7 +243,7 @@ def stream_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
         read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
         region_map, cutoff, state, ck))
     history = read_table(spark, base_dir, "orders_flat")
-    version = last_version(spark, state, ck)
+    version = last_version(spark, ck)
     if version is None:
         return history
     latest = read_orc(spark, _batch_dir(state, version), LATEST_SCHEMA).select(*HISTORY_COLUMNS)
