@@ -193,3 +193,19 @@ def test_in_place_upsert_rewrites_only_touched_days(spark, data_root):
     expected = upsert(inputs.history, delta)
     assert rows(read_snapshot(spark, path)) == rows(expected)
     assert 0 < rewritten < len(before | {p for p in os.listdir(path) if p.startswith("order_date=")})
+
+
+def test_loaded_advance_moves_the_watermark_and_a_second_run_adds_nothing(spark, data_root):
+    from tidemark.plans.order_refresh import advance_loaded, loaded_advance
+    from tidemark.sources.tables import read_table
+
+    base = f"{data_root}/odd"
+    loaded = read_table(spark, base, "orders_loaded")
+    feed = read_table(spark, base, "order_feed")
+    advanced = loaded_advance(spark, base)
+    def newest(df):
+        return df.agg(F.max("load_ts")).first()[0]
+
+    assert newest(advanced) == max(newest(loaded), newest(feed))
+    again = advance_loaded(advanced, feed, resolve_cutoff(advanced))
+    assert again.count() == advanced.count()
