@@ -101,3 +101,16 @@ def test_merge_laws(spark, history, delta):
     again = Counter(tuple(r) for r in upsert(upserted, d).collect())
     assert Counter({r: n for r, n in again.items() if r[0] is not None}) == \
         Counter({r: n for r, n in got.items() if r[0] is not None})
+
+
+def test_fraction_stripping_and_strict_parsing(spark):
+    import pytest
+
+    from tidemark.functions.timestamps import parse_whole_seconds, strip_fraction
+
+    df = spark.createDataFrame([("2024-03-01 06:00:00",), ("2024-03-01 06:00:00.900",)], "t string")
+    assert [r.s for r in df.select(strip_fraction(F.col("t")).alias("s")).collect()] == \
+        ["2024-03-01 06:00:00", "2024-03-01 06:00:00"]
+    bad = spark.createDataFrame([("2024-13-01 06:00:00",)], "t string")
+    with pytest.raises(Exception):
+        bad.select(parse_whole_seconds(F.col("t"))).collect()
