@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.jsonargs import load_job_argument
-from tidemark.functions.timestamps import is_timestamp_text, timestamp_literal
+from tidemark.functions.timestamps import (
+    is_timestamp_text,
+    shift_hours,
+    timestamp_literal,
+    truncate_to_second,
+    whole_second_text,
+)
 from tidemark.operators.delta import enriched_delta
 from tidemark.operators.joins import KEY_BROADCAST_ROWS
 from tidemark.operators.merge import append_as_written, upsert
@@ -270,6 +276,26 @@ REPLAY_FIRST_RUN = dt.datetime(2025, 11, 7, 12, 15, 0)
 REPLAY_RUNS = 9
 
 
+def replay_cutoffs(feed: DataFrame, run_times: list[dt.datetime],
+                   hours: int = LOOKBACK_HOURS) -> list[str | None]:
+    """Cutoff of every replayed run from one pass over the feed.
+
+    Run i counts as loaded every feed row up to run i-1's time, so its
+    cutoff is the newest such load time, cut to seconds, minus the lookback;
+    the first run has none.  One conditional maximum per earlier run time
+    replaces a scan per run.
+    """
+    if len(run_times) < 2:
+        return [None] * len(run_times)
+    ts = F.col("load_ts")
+    newest = [F.max(F.when(ts <= timestamp_literal(t.strftime("%Y-%m-%d %H:%M:%S")), ts)).alias(f"n{i}")
+              for i, t in enumerate(run_times[:-1])]
+    texts = [whole_second_text(shift_hours(truncate_to_second(F.col(f"n{i}")), hours)).alias(f"c{i}")
+             for i in range(len(run_times) - 1)]
+    row = feed.agg(*newest).select(*texts).first()
+    return [None] + [row[f"c{i}"] for i in range(len(run_times) - 1)]
+
+
 def weekly_refresh_replay(spark: SparkSession, base_dir: str, prefix: str | None = None,
                           first_run: dt.datetime = REPLAY_FIRST_RUN,
                           runs: int = REPLAY_RUNS) -> DataFrame:
@@ -282,21 +308,18 @@ def weekly_refresh_replay(spark: SparkSession, base_dir: str, prefix: str | None
     feed = read_table(spark, base_dir, "order_feed")
     region_map = read_table(spark, base_dir, "region_map")
     prefix = _default_prefix(spark, prefix)
+    run_times = [first_run + dt.timedelta(days=7 * i) for i in range(runs)]
+    cutoffs = replay_cutoffs(feed, run_times)
     history: DataFrame | None = None
     history_path: str | None = None
-    previous: dt.datetime | None = None
     reports = []
-    for i in range(runs):
-        run_ts = first_run + dt.timedelta(days=7 * i)
+    for run_ts, cutoff_text in zip(run_times, cutoffs):
         run_text = run_ts.strftime("%Y-%m-%d %H:%M:%S")
         seen = feed.where(F.col("load_ts") <= timestamp_literal(run_text))
-        loaded = None
-        if previous is not None:
-            loaded = feed.where(
-                F.col("load_ts") <= timestamp_literal(previous.strftime("%Y-%m-%d %H:%M:%S")))
-        inputs = OrderInputs(feed=seen, region_map=region_map, loaded=loaded,
-                             history=history, history_path=history_path)
-        run = refresh(inputs, prefix, run_ts.date())
+        inputs = OrderInputs(feed=seen, region_map=region_map, history=history,
+                             history_path=history_path)
+        run = refresh(inputs, prefix, run_ts.date(), cutoff_text=cutoff_text,
+                      use_watermark=False)
         history = read_snapshot(spark, run.path)
         history_path = run.path
         cutoff = (timestamp_literal(run.cutoff) if run.cutoff is not None
@@ -307,7 +330,6 @@ def weekly_refresh_replay(spark: SparkSession, base_dir: str, prefix: str | None
         ).select(timestamp_literal(run_text).alias("run_ts"), cutoff.alias("cutoff"),
                  F.lit(run.delta_rows).cast("long").alias("delta_rows"),
                  "history_rows", "keys"))
-        previous = run_ts
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
