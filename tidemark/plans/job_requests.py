@@ -94,12 +94,13 @@ def refresh_job_args(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_delta_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per runnable order refresh request: feed rows its cutoff extracts and rows left after enrichment.
 
-    The feed is read once.  Each feed row falls into the bucket ``b`` =
-    number of distinct request cutoffs strictly before its load time (found
-    by a binary search over the sorted cutoffs); a
-    request whose cutoff ranks ``j`` (1-based) extracts exactly the rows of
-    buckets ``>= j``.  Only per-bucket counts (one per cutoff) meet the
-    requests, so no feed row is paired with a request.
+    The feed is read once.  Each feed row falls into bucket ``b``, the
+    number of distinct request cutoffs strictly before its load time, found
+    by a binary search over the sorted cutoffs.  A request whose cutoff
+    ranks ``j`` (1-based) extracts exactly the rows of buckets ``>= j``.
+    Only per-bucket counts (one per cutoff) meet the requests, so no feed
+    row is paired with a request.  The distinct cutoffs are few (the request
+    log is a small table) and their number is checked before they are used.
     """
     requests = (decoded_requests(read_table(spark, base_dir, "job_requests"))
                 .where((F.col("job_name") == ORDER_REFRESH) & F.col("valid"))
