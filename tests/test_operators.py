@@ -114,3 +114,40 @@ def test_fraction_stripping_and_strict_parsing(spark):
     bad = spark.createDataFrame([("2024-13-01 06:00:00",)], "t string")
     with pytest.raises(Exception):
         bad.select(parse_whole_seconds(F.col("t"))).collect()
+
+
+def test_merges_agree_with_and_without_broadcast(spark):
+    from tidemark.operators.merge import append_as_written, upsert
+
+    # made-up rows with repeated and NULL keys
+    h = spark.createDataFrame([(1, 1), (1, 2), (2, 3), (None, 4), (3, 5)], "order_key int, qty int")
+    d = spark.createDataFrame([(1, 9), (1, 9), (None, 8), (4, 7)], "order_key int, qty int")
+    for merge, flag in [(upsert, "broadcast_keys"), (append_as_written, "broadcast_counts")]:
+        small = Counter(tuple(r) for r in merge(h, d, **{flag: True}).collect())
+        large = Counter(tuple(r) for r in merge(h, d, **{flag: False}).collect())
+        assert small == large
+
+
+def test_dimension_join_falls_back_to_a_shuffle_beyond_the_bound(spark):
+    import contextlib
+    import io
+
+    from tidemark.operators.joins import join_dimension
+
+    fact = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
+    dim = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z")], "k int, w string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = {}
+        for bound in [10, 2]:
+            joined = join_dimension(fact, dim, "k", max_broadcast_rows=bound)
+            buf = io.StringIO()
+            with contextlib.redirect_stdout(buf):
+                joined.explain()
+            plans[bound] = buf.getvalue()
+            assert sorted(tuple(r) for r in joined.collect()) == [(1, "a", "x"), (2, "b", "y"), (2, "b", "z")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in plans[10]
+    assert "BroadcastHashJoin" not in plans[2]
