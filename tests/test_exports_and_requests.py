@@ -72,3 +72,25 @@ def test_request_decoding(spark):
     assert not got[7].valid and got[7].dep_codes is None
     settings = sorted((r.request_id, r.setting, r.value) for r in conf_settings(reqs).collect())
     assert settings == [(4, "a", "1"), (4, "b", "2")]
+
+
+def test_quarantine_split_of_a_clean_feed(spark):
+    import datetime as dt
+
+    from tidemark.plans.feed_checks import (
+        LOADABLE,
+        QUARANTINED,
+        classify_feed,
+        read_quarantine_split,
+        write_quarantine_split,
+    )
+    from tidemark.sources.tables import ORDER_FEED, REGION_MAP
+
+    # made-up rows that all pass the checks
+    feed = spark.createDataFrame(
+        [(1, 1, 1.0, 1, dt.date(2024, 3, 1), dt.datetime(2024, 3, 1, 1), "web", None)], ORDER_FEED)
+    region = spark.createDataFrame([(1, "CA")], REGION_MAP)
+    path = fresh_work_dir(spark, "split-test")
+    write_quarantine_split(classify_feed(feed, region), path)
+    assert read_quarantine_split(spark, path, QUARANTINED).count() == 0
+    assert read_quarantine_split(spark, path, LOADABLE).count() == 1

@@ -16,12 +16,13 @@ from pyspark.sql import types as T
 from tidemark.functions.timestamps import shift_hours, whole_second_text
 from tidemark.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_bounded
 from tidemark.sinks.orc import read_orc, write_partitioned_orc
-from tidemark.session import fresh_work_dir, join_path
+from tidemark.session import fresh_work_dir
 from tidemark.sources.tables import LOADED_COLUMNS, ORDER_FEED, read_table
 
 FEED_COLUMNS = [f.name for f in ORDER_FEED.fields]
 QUARANTINE_SCHEMA = T.StructType(ORDER_FEED.fields + [T.StructField("reason", T.StringType())])
 QUARANTINED, LOADABLE = "quarantined", "loadable"
+SPLIT_SCHEMA = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("outcome", T.StringType())])
 
 
 def with_region_known(feed: DataFrame, region_map: DataFrame) -> DataFrame:
@@ -53,15 +54,24 @@ def write_quarantine_split(classified: DataFrame, path: str) -> str:
                                  mode="errorifexists")
 
 
+def read_quarantine_split(spark: SparkSession, path: str, outcome: str | None = None) -> DataFrame:
+    """Rows of a written split, optionally only one outcome (pruned to its directory).
+
+    An outcome with no rows has no directory; it reads back empty.
+    """
+    rows = read_orc(spark, path, SPLIT_SCHEMA)
+    if outcome is not None:
+        rows = rows.where(F.col("outcome") == outcome)
+    return rows.drop("outcome")
+
+
 def feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the feed, write quarantined and loadable rows apart, read both back."""
     path = out_dir or fresh_work_dir(spark, "feed-quarantine")
     classified = classify_feed(read_table(spark, base_dir, "order_feed"),
                                read_table(spark, base_dir, "region_map"))
     write_quarantine_split(classified, path)
-    quarantined = read_orc(spark, join_path(path, f"outcome={QUARANTINED}"), QUARANTINE_SCHEMA)
-    loadable = read_orc(spark, join_path(path, f"outcome={LOADABLE}"), QUARANTINE_SCHEMA)
-    return quarantined.unionByName(loadable)
+    return read_quarantine_split(spark, path)
 
 
 def feed_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
