@@ -140,3 +140,12 @@ def test_latest_upsert_does_not_depend_on_batching(setup):
     keys = Counter(k for (k, *_rest) in results[0].elements())
     # key 1: only the 2024-03-02 correction survives; key 7 and the NULL-key history rows stay
     assert keys[1] == 1 and keys[7] == 1
+
+
+def test_a_stream_without_files_commits_nothing(setup):
+    spark, work, source, region, _ = setup
+    land(spark, source, 0)
+    ck = join_path(work, "ck-empty")
+    empty = fs.read_feed_stream(spark, source + "/*", file_glob="no-such-file.parquet")
+    fs.incremental_load_stream(empty, region, CUTOFF, join_path(work, "none"), ck)
+    assert fs.last_version(spark, ck) is None

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,8 +172,14 @@ def upsert_latest_stream(stream: DataFrame, region_map: DataFrame, cutoff_text:
 
 
 def last_version(spark: SparkSession, checkpoint: str) -> int | None:
-    """The last committed batch id of a stream, from its checkpoint's commit log."""
-    commits = spark.read.text(join_path(checkpoint, "commits")).inputFiles()
+    """The last committed batch id of a stream, from its checkpoint's commit log.
+
+    None when the stream has not committed a batch yet.
+    """
+    try:
+        commits = spark.read.text(join_path(checkpoint, "commits")).inputFiles()
+    except AnalysisException:
+        return None
     ids = [int(p.rstrip("/").rsplit("/", 1)[-1]) for p in commits
            if p.rstrip("/").rsplit("/", 1)[-1].isdigit()]
     return max(ids) if ids else None
@@ -194,6 +201,13 @@ def _twice(run: Callable[[], None]) -> None:
     run()
 
 
+def _sink_rows(spark: SparkSession, path: str, schema: T.StructType, checkpoint: str) -> DataFrame:
+    """A stream's output read back; empty when it never committed a batch (no input files)."""
+    if last_version(spark, checkpoint) is None:
+        return spark.createDataFrame([], schema)
+    return read_orc(spark, path, schema)
+
+
 def stream_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed into zlib ORC after a fixed cutoff, restart once, read the sink back."""
     work, cutoff, region_map = _setup(spark, base_dir, "stream-load")
@@ -201,7 +215,7 @@ def stream_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     _twice(lambda: incremental_load_stream(
         read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
         region_map, cutoff, sink, ck))
-    return read_orc(spark, sink, ORDERS_FLAT)
+    return _sink_rows(spark, sink, ORDERS_FLAT, ck)
 
 
 def stream_deduplicated_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,7 +225,7 @@ def stream_deduplicated_load(spark: SparkSession, base_dir: str) -> DataFrame:
     _twice(lambda: deduplicated_load_stream(
         read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
         region_map, cutoff, sink, ck))
-    return read_orc(spark, sink, DEDUP_SCHEMA)
+    return _sink_rows(spark, sink, DEDUP_SCHEMA, ck)
 
 
 def stream_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +236,7 @@ def stream_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     _twice(lambda: quarantine_stream(
         read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
         region_map, main, quarantine, ck))
-    return read_orc(spark, quarantine, QUARANTINE_SCHEMA)
+    return _sink_rows(spark, quarantine, QUARANTINE_SCHEMA, ck)
 
 
 def stream_state_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,7 +246,7 @@ def stream_state_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     _twice(lambda: state_totals_stream(
         read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
         region_map, cutoff, totals, ck))
-    return read_orc(spark, totals, TOTALS_SCHEMA)
+    return _sink_rows(spark, totals, TOTALS_SCHEMA, ck)
 
 
 def stream_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
