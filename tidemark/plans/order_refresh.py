@@ -24,6 +24,7 @@ from tidemark.functions.jsonargs import load_job_argument
 from tidemark.functions.timestamps import (
     is_timestamp_text,
     shift_hours,
+    snapshot_dir_name,
     timestamp_literal,
     truncate_to_second,
     whole_second_text,
@@ -40,7 +41,7 @@ from tidemark.operators.watermark import (
     watermark_lookback as watermark_frame,
 )
 from tidemark.session import fresh_work_dir, join_path
-from tidemark.sinks.orc import publish_snapshot, read_orc
+from tidemark.sinks.orc import check_not_input, publish_snapshot, read_orc
 from tidemark.sources.tables import (
     LOADED_COLUMNS,
     ORDERS_FLAT,
@@ -115,6 +116,7 @@ def refresh(inputs: OrderInputs, prefix: str, run_date: dt.date,
     ``use_watermark`` the cutoff comes from ``inputs.loaded``; otherwise
     ``cutoff_text`` is used as given (None loads everything timed).
     """
+    check_not_input(snapshot_dir_name(prefix, run_date), [inputs.history_path])
     cutoff = run_cutoff(inputs) if use_watermark else cutoff_text
     delta = stage_table(enriched_delta(inputs.feed, inputs.region_map, cutoff), "delta")
     delta_rows = delta.count()
