@@ -61,3 +61,25 @@ def test_cached_delta_is_read_from_memory_by_both_branches(spark, data_root):
     assert text.split("\n\n")[0].count("Scan In-memory table delta_cached") == 2
     df.count()
     spark.catalog.uncacheTable("delta_cached")
+
+
+def test_day_partitioned_feed_prunes_directories(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from tidemark.operators.delta import enriched_delta
+    from tidemark.operators.watermark import resolve_cutoff
+    from tidemark.sources.tables import ORDER_FEED, read_table
+
+    base = f"{data_root}/odd"
+    feed = read_table(spark, base, "order_feed")
+    path = str(tmp_path / "feed_by_day")
+    feed.withColumn("load_date", F.to_date("load_ts")).write.partitionBy("load_date").parquet(path)
+    by_day = spark.read.schema(T.StructType(ORDER_FEED.fields + [
+        T.StructField("load_date", T.DateType())])).parquet(path)
+    region = read_table(spark, base, "region_map")
+    cutoff = resolve_cutoff(read_table(spark, base, "orders_loaded"))
+    pruned = enriched_delta(by_day, region, cutoff, day_partition="load_date")
+    assert "PartitionFilters: [isnotnull(load_date" in plan(pruned)
+    assert sorted(map(tuple, pruned.collect()), key=str) == \
+        sorted(map(tuple, enriched_delta(feed, region, cutoff).collect()), key=str)

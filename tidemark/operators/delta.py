@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timestamps import timestamp_literal
 from tidemark.operators.joins import join_dimension
 from tidemark.operators.watermark import after_cutoff
 from tidemark.sources.tables import HISTORY_COLUMNS
 
 
 def extract_after(feed: DataFrame, cutoff_text: str | None,
-                  ts_col: str = "load_ts") -> DataFrame:
-    """Feed rows with a non-NULL load time strictly after the cutoff."""
-    return feed.where(after_cutoff(F.col(ts_col), cutoff_text))
+                  ts_col: str = "load_ts", day_partition: str | None = None) -> DataFrame:
+    """Feed rows with a non-NULL load time strictly after the cutoff.
+
+    For a feed stored partitioned by load day, name that column in
+    ``day_partition`` (its value must be the date of ``ts_col``): the
+    extraction then also filters it, so whole day directories before the
+    cutoff are never listed or opened.
+    """
+    cond = after_cutoff(F.col(ts_col), cutoff_text)
+    if day_partition is not None and cutoff_text is not None:
+        cond = cond & (F.col(day_partition) >= F.to_date(timestamp_literal(cutoff_text)))
+    return feed.where(cond)
 
 
 def enrich_with_state(rows: DataFrame, region_map: DataFrame) -> DataFrame:
@@ -27,8 +37,7 @@ def enrich_with_state(rows: DataFrame, region_map: DataFrame) -> DataFrame:
 
 
 def enriched_delta(feed: DataFrame, region_map: DataFrame,
-                   cutoff_text: str | None) -> DataFrame:
+                   cutoff_text: str | None, day_partition: str | None = None) -> DataFrame:
     """The run's delta: extracted feed rows with their state."""
-    extracted = extract_after(feed.select("order_key", "qty", "price", "r_code",
-                                          "order_date", "load_ts"), cutoff_text)
+    extracted = extract_after(feed, cutoff_text, day_partition=day_partition)
     return enrich_with_state(extracted, region_map)
