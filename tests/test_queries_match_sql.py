@@ -90,6 +90,9 @@ CASES = [
     (ss.sql_parameterized, ss.SELECTED_DEPARTMENTS_SQL),
     (ss.sql_session_script, ss.PRICED_ORDERS_BY_STATE_SQL),
     (ss.sql_execute_statement, ss.FEED_REGION_ROWS_SQL),
+    (rr.order_key_date_moves, rr.ORDER_KEY_DATE_MOVES_SQL),
+    (fc.feed_channel_audit, fc.FEED_CHANNEL_AUDIT_SQL),
+    (fc.history_state_audit, fc.HISTORY_STATE_AUDIT_SQL),
 ]
 
 

@@ -244,6 +244,45 @@ def approx_load_lag_quantiles(spark: SparkSession, base_dir: str,
                               F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
 
 
+def feed_channel_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw channel spellings of the feed, their clean form and rows, to align channel reports.
+
+    Clean form: blanks trimmed, letters lower-cased; NULL stays NULL.
+    ``clean_spellings`` counts the distinct raw spellings sharing the clean
+    form, so values above one show where grouping on the raw text splits a
+    channel.
+    """
+    per_raw = (read_table(spark, base_dir, "order_feed").groupBy("channel")
+               .agg(F.count(F.lit(1)).alias("rows")))
+    clean = F.lower(F.trim(F.col("channel")))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy(clean))
+    return per_raw.select("channel", clean.alias("clean"), "rows",
+                          spellings.cast("long").alias("clean_spellings"))
+
+
+def history_state_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History state spellings checked against the region dimension.
+
+    One row per distinct ``orders_flat.state`` as stored: its rows, its clean
+    form (blanks trimmed, upper case), whether it equals a dimension state
+    exactly and whether its clean form equals a clean dimension state.
+    """
+    per_state = (read_table(spark, base_dir, "orders_flat").groupBy("state")
+                 .agg(F.count(F.lit(1)).alias("rows")))
+    dim = read_table(spark, base_dir, "region_map").where(F.col("state").isNotNull())
+    exact = dim.select(F.col("state").alias("_s")).distinct().withColumn("in_dimension", F.lit(True))
+    cleaned = (dim.select(F.upper(F.trim(F.col("state"))).alias("_c")).distinct()
+               .withColumn("clean_in_dimension", F.lit(True)))
+    out = (per_state.withColumn("clean", F.upper(F.trim(F.col("state"))))
+           .join(broadcast_if_bounded(exact, DIMENSION_BROADCAST_ROWS),
+                 F.col("state") == F.col("_s"), "left")
+           .join(broadcast_if_bounded(cleaned, DIMENSION_BROADCAST_ROWS),
+                 F.col("clean") == F.col("_c"), "left"))
+    return out.select("state", "clean", "rows",
+                      F.coalesce("in_dimension", F.lit(False)).alias("in_dimension"),
+                      F.coalesce("clean_in_dimension", F.lit(False)).alias("clean_in_dimension"))
+
+
 # ------------------------------------ expected results as SQL (DuckDB)
 
 QUARANTINE_REASONS_SQL = """
@@ -332,3 +371,19 @@ SELECT order_key, load_ts, strftime(load_ts, '%Y-%m-%d %H:%M:%S') AS load_text F
 LOAD_TS_SHIFTED_SQL = """
 SELECT order_key, load_ts, load_ts - INTERVAL 12 HOUR AS shifted FROM order_feed
 """
+
+FEED_CHANNEL_AUDIT_SQL = """
+WITH r AS (SELECT channel, count(*) AS rows FROM order_feed GROUP BY channel)
+SELECT channel, lower(trim(channel, ' ')) AS clean, rows,
+       count(*) OVER (PARTITION BY lower(trim(channel, ' '))) AS clean_spellings
+FROM r
+"""
+
+HISTORY_STATE_AUDIT_SQL = """
+WITH s AS (SELECT state, count(*) AS rows FROM orders_flat GROUP BY state)
+SELECT state, upper(trim(state, ' ')) AS clean, rows,
+       state IN (SELECT state FROM region_map WHERE state IS NOT NULL) IS TRUE AS in_dimension,
+       upper(trim(state, ' ')) IN (SELECT upper(trim(state, ' ')) FROM region_map
+                                   WHERE state IS NOT NULL) IS TRUE AS clean_in_dimension
+FROM s
+"""

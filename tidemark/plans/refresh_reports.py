@@ -197,6 +197,26 @@ def reread_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
                           (F.col("left_rows") - F.col("overlap_rows")).alias("new_rows"))
 
 
+def order_key_date_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delta keys whose order date differs from a history row of the same key.
+
+    These are the rows an overwrite of only the delta's own date partitions
+    would leave behind: one row per (order_key, history date, delta date)
+    with the history rows of that key and date.
+    """
+    inputs, delta, n = _staged(spark, base_dir)
+    delta_dates = (delta.where(F.col("order_key").isNotNull())
+                   .select("order_key", F.col("order_date").alias("delta_date")).distinct())
+    history_dates = (inputs.history.where(F.col("order_key").isNotNull())
+                     .join(F.broadcast(delta_keys(delta)) if n <= KEY_BROADCAST_ROWS
+                           else delta_keys(delta), "order_key", "left_semi")
+                     .groupBy("order_key", F.col("order_date").alias("history_date"))
+                     .agg(F.count(F.lit(1)).alias("history_rows")))
+    moved = history_dates.join(delta_dates, "order_key").where(
+        ~F.col("history_date").eqNullSafe(F.col("delta_date")))
+    return moved.select("order_key", "history_date", "delta_date", "history_rows")
+
+
 # ------------------------------------ expected results as SQL (DuckDB)
 
 
@@ -289,3 +309,14 @@ o AS (SELECT * FROM e INTERSECT ALL SELECT {_LOADED7} FROM orders_loaded)
 SELECT (SELECT count(*) FROM e) AS extracted_rows, (SELECT count(*) FROM o) AS reread_rows,
        (SELECT count(*) FROM e) - (SELECT count(*) FROM o) AS new_rows
 """
+
+ORDER_KEY_DATE_MOVES_SQL = REFRESH_CTES_SQL + """
+, dd AS (SELECT DISTINCT order_key, order_date AS delta_date FROM delta WHERE order_key IS NOT NULL),
+hd AS (
+  SELECT order_key, order_date AS history_date, count(*) AS history_rows FROM orders_flat
+  WHERE order_key IN (SELECT order_key FROM dd) GROUP BY order_key, order_date
+)
+SELECT hd.order_key, hd.history_date, dd.delta_date, hd.history_rows
+FROM hd JOIN dd ON hd.order_key = dd.order_key
+WHERE hd.history_date IS DISTINCT FROM dd.delta_date
+"""
