@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
                .config("spark.checkpoint.dir", str(checkpoints))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")

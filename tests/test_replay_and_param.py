@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 
 from tests.helpers import assert_same_rows, duck
 from tidemark.plans import order_refresh as orf
@@ -34,8 +35,9 @@ def _brute_force_replay(base):
     return out
 
 
-def test_weekly_replay_matches_brute_force(spark, data_root):
-    base = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_weekly_replay_matches_brute_force(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
     got = [tuple(r) for r in orf.weekly_refresh_replay(spark, base).orderBy("run_ts").collect()]
     expected = _brute_force_replay(base)
     assert len(got) == 9
