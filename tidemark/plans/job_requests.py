@@ -106,9 +106,11 @@ def request_delta_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
                 .where((F.col("job_name") == ORDER_REFRESH) & F.col("valid"))
                 .select("request_id", "extract_ts"))
     cutoffs = requests.select("extract_ts").distinct()
-    if cutoffs.limit(MAX_REQUEST_CUTOFFS + 1).count() > MAX_REQUEST_CUTOFFS:
+    # One bounded job both checks the number of cutoffs and fetches them.
+    found = cutoffs.limit(MAX_REQUEST_CUTOFFS + 1).collect()
+    if len(found) > MAX_REQUEST_CUTOFFS:
         raise ValueError(f"more than {MAX_REQUEST_CUTOFFS} distinct request cutoffs")
-    ordered = sorted(r["extract_ts"] for r in cutoffs.collect())
+    ordered = sorted(r["extract_ts"] for r in found)
     if not ordered:
         return requests.select("request_id", "extract_ts",
                                F.lit(0).cast("long").alias("extracted_rows"),
