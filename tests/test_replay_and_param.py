@@ -29,7 +29,7 @@ def _brute_force_replay(base):
         delta = window.merge(region, on="r_code")[["order_key", "qty", "price", "state", "order_date"]]
         keys = set(delta.order_key.dropna())
         kept = history[history.order_key.isna() | ~history.order_key.isin(keys)]
-        history = pd.concat([delta, kept], ignore_index=True)
+        history = pd.concat([f for f in (delta, kept) if len(f)] or [delta], ignore_index=True)
         out.append((run, cutoff, len(delta), len(history), history.order_key.dropna().nunique()))
         previous = run
     return out
