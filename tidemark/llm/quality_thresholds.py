@@ -1,6 +1,6 @@
 """Quality rules whose cutoffs come with a guarantee on wrongly rejected documents.
 
-Each text is measured (symbols, shouting, repeated passages, repeated lines)
+Each text is measured (symbols, exclamations, repeated passages, repeated lines)
 and placed on a ladder from clean (0) to plainly junk.  How far down the
 ladder a document may be before it is rejected is decided per stratum (by
 default per language) from labelled documents: a cutoff is used only if the
@@ -34,7 +34,7 @@ MAX_REPEATED_PERCENT = 50
 # Rising cutoffs of each measure; a document stands on the step of its worst measure.
 LADDER = {
     "symbols_per_word": [0.05, 0.1, 0.2, 0.3, 0.5, 0.8],
-    "shouting_share": [0.08, 0.12, 0.2, 0.3, 0.45, 0.6],
+    "exclamations_per_word": [0.1, 0.2, 0.3, 0.5, 0.8, 1.2],
     "repeated_word_share": [0.1, 0.15, 0.2, 0.3, 0.4, 0.45],
     "repeated_line_share": [0.1, 0.2, 0.3, 0.4, 0.5, 0.6],
 }
@@ -71,26 +71,29 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(body, "\n", -1), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
     df = docs.withColumns({
         counted: once(words_of(F.col(text)), lambda w: F.struct(
-            F.size(w).alias("words"), _repeated_words(w).alias("repeated"))),
+            F.size(w).alias("words"), F.length(F.array_join(w, "")).alias("characters"),
+            _repeated_words(w).alias("repeated"))),
         lined: once(lines, lambda x: F.struct(
             F.size(x).alias("lines"), F.size(F.array_distinct(x)).alias("different"))),
     })
     n_lines = F.col(lined)["lines"]
 
     def number_of(characters: str) -> Column:
-        return F.length(body) - F.length(F.translate(body, characters, ""))
+        rest = body
+        for c in characters:  # plain byte searches, far cheaper than translate() or a pattern
+            rest = F.replace(rest, F.lit(c), F.lit(""))
+        return F.octet_length(body) - F.octet_length(rest)
 
     df = df.withColumns({
         "n_words": F.col(counted)["words"].cast("long"),
-        "word_chars": (F.length(body) - number_of(" \t\n\x0b\x0c\r")).cast("long"),
+        "word_chars": F.col(counted)["characters"].cast("long"),
         "n_symbols": number_of(SYMBOLS).cast("long"),
         "n_dup_lines": (n_lines - F.col(lined)["different"]).cast("long"),
         "n_repeat_words": F.col(counted)["repeated"].cast("long"),
     })
     measured = {
         "symbols_per_word": F.col("n_symbols") / F.greatest(F.col("n_words"), F.lit(1)),
-        "shouting_share": number_of("!ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-        / F.greatest(F.col("word_chars"), F.lit(1)),
+        "exclamations_per_word": number_of("!") / F.greatest(F.col("n_words"), F.lit(1)),
         "repeated_word_share": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
         "repeated_line_share": F.col("n_dup_lines") / F.greatest(n_lines, F.lit(1)),
     }

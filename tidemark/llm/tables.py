@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import fresh_work_dir
@@ -48,3 +51,44 @@ def once(value: Column, use) -> Column:
     evaluated again for every element; a bound variable is not.
     """
     return F.transform(F.array(value), use)[0]
+
+
+def number_copies(df: DataFrame) -> DataFrame:
+    """``df`` with ``copy``: 1, 2, ... among rows that are equal in every column.
+
+    Counts and expands instead of numbering in a window, so a row repeated
+    millions of times is combined before the shuffle.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
+
+
+def running_totals(df: DataFrame, group: str, order: str, size: Column, name: str,
+                   rows_per_slice: int = 50_000) -> DataFrame:
+    """``df`` with ``name``: the sum of ``size`` up to and including each row of its ``group``.
+
+    ``order`` must hold evenly spread 64-bit hashes.  Their range is cut into
+    slices of about ``rows_per_slice`` rows, so even a group with most of the
+    rows is summed by many tasks; only one subtotal a slice is summed in one.
+    """
+    slices = max(1, -(-df.count() // rows_per_slice))
+    df = df.withColumns({
+        "_slice": F.floor((F.col(order) / 2.0**64 + 0.5) * slices), "_size": size})
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (df.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_part"))
+              .agg(F.sum("_size").alias("_sum"))
+              .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum"))
+    inside = (Window.partitionBy(group, "_slice").orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (df.withColumn("_inside", F.sum("_size").over(inside))
+            .join(before, (F.col("_slice") == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group")))
+            .withColumn(name, F.col("_before") + F.col("_inside"))
+            .drop("_slice", "_size", "_group", "_part", "_before", "_inside"))
+
+
+def send_code(module: str) -> None:
+    """Send the functions of ``module`` to the executors along with the tasks that use them.
+
+    Executors then need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module])
