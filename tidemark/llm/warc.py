@@ -9,8 +9,9 @@ files, takes over filters on header columns, parses a record's headers first
 and steps over the payload of records that are not wanted.
 
 Defined results: a null payload is written as an empty one; a null page id
-comes back as null; of equal payloads the smallest page id is the response,
-null ids last, and exactly one of repeated rows; line breaks in an address
+comes back as null; of equal payloads the smallest page id is the response, as
+are repeated rows of that page, and payloads known only under null ids are all
+responses; line breaks in an address
 become spaces; an empty table gives an empty archive and no rows.
 """
 
@@ -50,24 +51,19 @@ SCHEMA = ", ".join(f"{c} string" for c in HEADER_COLUMNS) + ", http_length long,
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """``pages`` (page_id, url, payload) with digest, record_type and refers_to.
-
-    ``pages`` must be read from storage, so that both passes over it number
-    its rows alike.
-    """
+    """``pages`` (page_id, url, payload) with digest, length, record_type and refers_to."""
     text = F.coalesce("payload", F.lit(""))
     pages = pages.select("page_id", "url", text.alias("payload"), F.sha2(text, 256).alias("digest"),
-                         F.octet_length(text).cast("long").alias("length"),
-                         F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id",
-                                  F.monotonically_increasing_id().alias("nth")).alias("rank"))
+                         F.octet_length(text).cast("long").alias("length"))
     repeated = keep(pages.where(F.col("length") >= least_bytes).groupBy(F.col("digest").alias("_digest"))
-                    .agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "payloads")
-    again = F.col("first").isNotNull() & (F.col("rank") != F.col("first"))
+                    .agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+                    .where("n > 1 AND first IS NOT NULL").drop("n"), "payloads")
+    again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     return (pages.join(broadcast_if_bounded(repeated, REPEATED_BROADCAST_ROWS),
                        (F.col("digest") == F.col("_digest")) & (F.col("length") >= least_bytes), "left")
             .select("page_id", "url", "payload", "digest", "length",
                     F.when(again, "revisit").otherwise("response").alias("record_type"),
-                    F.when(again, F.col("first.page_id")).alias("refers_to")))
+                    F.when(again, F.col("first")).alias("refers_to")))
 
 
 def _record(date: str) -> Column:
