@@ -4,9 +4,10 @@ A document is its set of distinct shingles of ``WORDS`` consecutive words.
 Documents whose sets have a Jaccard similarity of at least 0.8 are linked, and
 linked documents form a component.
 
-1. Each text yields MinHash samples.  Bands of samples are bucket keys, and all
-   samples are folded into a parity bitmap (odd sketch).  The number of bits in
-   which two sketches differ estimates a high similarity closely.
+1. Each text yields MinHash samples.  Bands of samples are bucket keys.  Further
+   samples, the smallest code in each of SKETCH_BITS ranges of codes, are folded
+   into a parity bitmap (odd sketch).  The number of bits in which two sketches
+   differ estimates a high similarity to about 0.01.
 2. Equal sets are merged, so exact copies cost nothing further.
 3. In each bucket every set is paired with the bucket's smallest.  Pairs whose
    sizes and sketches allow a link are confirmed on the full sets.  This joins
@@ -40,9 +41,9 @@ WORDS = 4
 PERCENT = 80
 BANDS, ROWS = 20, 4
 SAMPLES = BANDS * ROWS
-SKETCH_BITS = 256
-# Sketches that put the similarity below this are six standard deviations off.
-LEAST_ESTIMATE = 0.5
+SKETCH_BITS = 2048
+# The estimate for linked sets is below this in fewer than one of ten thousand cases.
+LEAST_ESTIMATE = 0.76
 CHUNK_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20)
@@ -107,17 +108,20 @@ def minhash_samples(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity of the number of samples that fall on each of SKETCH_BITS bits, as signed 64-bit words."""
-    bits = _mixed(samples + _PLACES[0] * np.arange(len(samples), dtype=np.uint64)) % np.uint64(SKETCH_BITS)
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of range minima that fall on each of SKETCH_BITS bits, as signed 64-bit words."""
+    ranges = shingles >> np.uint64(64 - int(math.log2(SKETCH_BITS)))
+    samples = shingles[np.flatnonzero(np.diff(ranges, prepend=ranges[0] + np.uint64(1)))]
+    bits = _mixed(samples) % np.uint64(SKETCH_BITS)
     odd = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def most_different_bits(similarity: float = LEAST_ESTIMATE) -> int:
-    """Differing sketch bits expected of two sets of the given similarity."""
-    changed = 2 * SAMPLES * (1 - similarity)
-    return math.ceil(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** changed))
+def most_different_bits(n: Column, m: Column, similarity: float = LEAST_ESTIMATE) -> Column:
+    """Differing sketch bits expected of sets of ``n`` and ``m`` shingles with the given similarity."""
+    used = 1 - F.exp(-(n + m) / (1 + similarity) / SKETCH_BITS)  # share of ranges with a sample
+    differing = SKETCH_BITS * used * (1 - similarity) * (2 - F.exp(-F.greatest(n, m) / SKETCH_BITS))
+    return SKETCH_BITS / 2 * (1 - F.exp(-2 * differing / SKETCH_BITS)) + 4
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +139,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             samples = minhash_samples(shingles)
             keys = (samples.reshape(BANDS, ROWS) * _PLACES[:ROWS]).sum(axis=1, dtype=np.uint64)
             bands.append(_mixed(keys + band_places).view(np.int64))
-            sketches.append(odd_sketch(samples))
+            sketches.append(odd_sketch(shingles))
         kept = [c for c in batch.schema.names if c != "text"]
         yield pa.RecordBatch.from_arrays(
             [*[batch.column(c) for c in kept], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
@@ -148,7 +152,7 @@ def _may_link(a: str, b: str) -> Column:
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     differing = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
                     for i in range(SKETCH_BITS // 64))
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (differing <= most_different_bits())
+    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (differing <= most_different_bits(n, m))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,19 +200,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     among smaller ones, until all hang on the smallest of their component.
     """
     stars = keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "stars")
-    before = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        stars = (both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        stars = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = stars.groupBy("a").agg(F.min("b").alias("low"))
         moved = stars.join(lowest, "a")
         stars = keep(moved.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                      .unionByName(lowest.toDF("a", "b")).distinct(), "stars")
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        # Finished when every end hangs on one set that itself hangs on none.
+        ends = (stars.select(F.col("a").alias("x"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+                .unionByName(stars.select(F.col("b").alias("x"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
+                .groupBy("x").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")))
+        if not ends.where("hangs > 1 OR (hangs = 1 AND holds = 1)").take(1):
             break
-        before = state
     roots = stars.select(F.col("b").alias("set_id"), F.col("b").alias("component")).distinct()
     return stars.toDF("set_id", "component").unionByName(roots)
 
