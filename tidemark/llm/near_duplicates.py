@@ -9,9 +9,10 @@ linked documents form a component.
    into a parity bitmap (odd sketch).  The number of bits in which two sketches
    differ estimates a high similarity to about 0.01.
 2. Equal sets are merged, so exact copies cost nothing further.
-3. In each bucket every set is paired with the bucket's smallest.  Pairs whose
-   sizes and sketches allow a link are confirmed on the full sets.  This joins
-   up large groups of copies with one pair per member.
+3. In each bucket every set is paired with the one that shares buckets with the
+   most others, as the original of a group of copies does.  Pairs whose sizes
+   and sketches allow a link are confirmed on the full sets.  This joins up
+   large groups of copies with one pair per member.
 4. Only sets of different components that still share a bucket are then paired
    with each other, again only where sizes and sketches allow a link.
 
@@ -229,11 +230,14 @@ def near_duplicate_components(docs: DataFrame, columns: list[str]) -> DataFrame:
         F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "sets")
     facts = sets.select("set_id", "n_shingles", "sketch")
 
-    in_bucket = sets.select("set_id", F.explode("bands").alias("bucket"))
-    shared = (in_bucket.groupBy("bucket").agg(F.min("set_id").alias("b"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    member = keep(in_bucket.join(shared, "bucket"), "buckets")
-    first_pairs = member.select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
+    in_bucket = keep(sets.select("set_id", F.explode("bands").alias("bucket")), "buckets")
+    shared = in_bucket.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    member = keep(in_bucket.join(shared, "bucket"), "shared")
+    # The original of a group of copies is in the buckets of most of them.
+    known = member.groupBy("set_id").agg(F.sum("n").alias("company"))
+    centre = (member.drop("n").join(known, "set_id").groupBy("bucket")
+              .agg(F.max(F.struct("company", "set_id")).alias("best")).select("bucket", F.col("best.set_id").alias("b")))
+    first_pairs = (member.join(centre, "bucket").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct())
     first_pairs = (first_pairs.join(facts.alias("p"), F.col("a") == F.col("p.set_id"))
                    .join(facts.alias("q"), F.col("b") == F.col("q.set_id")).where(_may_link("p", "q")).select("a", "b"))
     links = confirm_links(first_pairs, sets, docs)
