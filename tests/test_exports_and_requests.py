@@ -94,10 +94,3 @@ def test_quarantine_split_of_a_clean_feed(spark):
     write_quarantine_split(classify_feed(feed, region), path)
     assert read_quarantine_split(spark, path, QUARANTINED).count() == 0
     assert read_quarantine_split(spark, path, LOADABLE).count() == 1
-
-
-def test_request_delta_sizes_refuses_more_cutoffs_than_its_bound(spark, data_root, monkeypatch):
-    from tidemark.plans import job_requests
-    monkeypatch.setattr(job_requests, "MAX_REQUEST_CUTOFFS", 1)
-    with pytest.raises(ValueError, match="distinct request cutoffs"):
-        job_requests.request_delta_sizes(spark, f"{data_root}/sf0.001")

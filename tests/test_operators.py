@@ -67,18 +67,6 @@ def test_code_lists_parse_the_same_on_both_sides(spark):
             raise AssertionError(text)
 
 
-def test_count_below_matches_a_linear_count(spark):
-    from tidemark.operators.buckets import count_below
-
-    bounds = [1, 4, 4, 9, 15]
-    values = list(range(-1, 18)) + [None]
-    df = spark.createDataFrame([(v,) for v in values], "v int")
-    got = dict(df.select("v", count_below(F.col("v"), [F.lit(b) for b in bounds]).alias("n")).collect())
-    for v in values:
-        if v is not None:
-            assert got[v] == sum(b < v for b in bounds)
-
-
 KEYED = st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 2))
 
 

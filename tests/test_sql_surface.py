@@ -11,7 +11,7 @@ from tidemark.plans.sql_surface import (
 )
 from tidemark.session import fresh_work_dir
 
-SELECT = "SELECT name FROM IDENTIFIER(:table) WHERE dept_code IN (:codes)"
+SELECT = "SELECT name FROM IDENTIFIER(:table) WHERE array_contains(:codes, dept_code)"
 
 
 def test_values_are_bound_not_spliced(spark, data_root):

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 # A comma-separated list of single-quoted SQL string literals ('' is one
 # quote inside a literal); blanks around items are ignored; may be empty.
-_ITEM = r"'(?:[^']|'')*'"
-SQL_STRING_LIST_PATTERN = rf"^\s*(?:{_ITEM}\s*(?:,\s*{_ITEM}\s*)*)?$"
-_ITEM_BODY = r"'((?:[^']|'')*)'"
+# Possessive repetition never goes back, so long lists and items need no stack.
+_ITEM_BODY = r"'([^']*+(?:''[^']*+)*+)'"
+_ITEM = _ITEM_BODY.replace("([", "[", 1).replace("*+)'", "*+'")
+SQL_STRING_LIST_PATTERN = rf"\s*+(?:{_ITEM}\s*+(?:,\s*+{_ITEM}\s*+)*+)?+"
 
 
 def json_object_text(**fields: Column) -> Column:
@@ -48,7 +49,7 @@ def sql_string_list(text: Column) -> Column:
     """
     items = F.regexp_extract_all(text, F.lit(_ITEM_BODY), 1)
     unescaped = F.transform(items, lambda x: F.replace(x, F.lit("''"), F.lit("'")))
-    return F.when(text.rlike(SQL_STRING_LIST_PATTERN), unescaped)
+    return F.when(text.rlike(rf"\A{SQL_STRING_LIST_PATTERN}\z"), unescaped)
 
 
 def parse_sql_string_list(text: str) -> list[str]:
@@ -56,7 +57,7 @@ def parse_sql_string_list(text: str) -> list[str]:
 
     Raises ``ValueError`` for malformed text.
     """
-    if re.fullmatch(SQL_STRING_LIST_PATTERN.strip("^$"), text) is None:
+    if re.fullmatch(SQL_STRING_LIST_PATTERN, text) is None:
         raise ValueError(f"not a list of quoted SQL strings: {text!r}")
     return [m.replace("''", "'") for m in re.findall(_ITEM_BODY, text)]
 

@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         elif opts.args is None:
             parser.error("give the JSON argument or --watermark")
         else:
-            run = run_order_job(inputs, opts.args, opts.prefix, opts.run_date)
+            run = run_order_job(inputs, opts.args, opts.prefix, opts.run_date, opts.merge)
         print(f"cutoff={run.cutoff} delta_rows={run.delta_rows} path={run.path}")
     else:
         path = export_employees(read_table(spark, opts.tables_dir, "employees"), opts.args,

@@ -22,6 +22,7 @@ from tidemark.functions.timestamps import (
     whole_second_text,
 )
 from tidemark.operators.delta import enriched_delta
+from tidemark.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_bounded
 from tidemark.operators.merge import delta_keys
 from tidemark.operators.watermark import after_cutoff, resolve_cutoff
 from tidemark.plans.order_refresh import REFRESH_CTES_SQL as _CTES
@@ -97,7 +98,7 @@ def project_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """All columns of one join side: feed rows that have a region, once per region row."""
     feed = read_table(spark, base_dir, "order_feed").alias("f")
     region = read_table(spark, base_dir, "region_map").alias("r")
-    return feed.join(F.broadcast(region), F.col("f.r_code") == F.col("r.r_code")).select("f.*")
+    return feed.join(broadcast_if_bounded(region, DIMENSION_BROADCAST_ROWS), F.col("f.r_code") == F.col("r.r_code")).select("f.*")
 
 
 def filter_in_list(spark: SparkSession, base_dir: str, codes: tuple[str, ...] = ("OP", "FI")) -> DataFrame:
@@ -127,7 +128,7 @@ def join_left_outer(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_broadcast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Left join that ships the small region table to every task instead of shuffling the feed."""
     feed = read_table(spark, base_dir, "order_feed")
-    region = F.broadcast(read_table(spark, base_dir, "region_map"))
+    region = broadcast_if_bounded(read_table(spark, base_dir, "region_map"), DIMENSION_BROADCAST_ROWS)
     return feed.join(region, "r_code", "left").select("order_key", "state")
 
 

@@ -130,7 +130,7 @@ def employee_dept_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return (counted.select("dept_code", clean.alias("clean"), "rows")
             .where(F.col("dept_code").isNull()
                    | (F.col("clean") != F.col("dept_code"))
-                   | ~F.col("clean").rlike("^[A-Z]{2}$")))
+                   | ~F.col("clean").rlike("\\A[A-Z]{2}\\z")))
 
 
 def employee_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def feed_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     long = counts.selectExpr("_rows", f"stack({len(FEED_COLUMNS)}, {pairs}) AS (column_name, nulls)")
     return long.select("column_name", F.col("nulls").cast("long").alias("nulls"),
                        F.col("_rows").cast("long").alias("rows"),
-                       (F.col("nulls") / F.col("_rows")).alias("null_share"))
+                       F.try_divide("nulls", "_rows").alias("null_share"))
 
 
 def feed_resend_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,11 +212,11 @@ def load_ts_shifted(spark: SparkSession, base_dir: str, hours: int = 12) -> Data
 
 
 def approx_distinct_keys_per_day(spark: SparkSession, base_dir: str,
-                                 rsd: float = 0.01) -> DataFrame:
-    """Rows and an HyperLogLog estimate of distinct order keys per order date."""
+                                 log_buckets: int = 14) -> DataFrame:
+    """Rows and a HyperLogLog sketch estimate of distinct order keys per order date."""
     return (read_table(spark, base_dir, "order_feed").groupBy("order_date")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("order_key", rsd).cast("double").alias("keys_est")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("order_key", log_buckets)), F.lit(0)).cast("double").alias("keys_est")))
 
 
 def approx_heavy_regions(spark: SparkSession, base_dir: str, share: float = 0.05) -> DataFrame:

@@ -18,7 +18,6 @@ from tidemark.functions.jsonargs import (
     string_field,
 )
 from tidemark.functions.timestamps import date_suffix, try_parse_timestamp_text
-from tidemark.operators.buckets import count_below
 from tidemark.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_bounded
 from tidemark.operators.watermark import watermark_lookback
 from tidemark.plans.order_refresh import SNAPSHOT_PREFIX
@@ -26,9 +25,6 @@ from tidemark.sources.tables import read_table
 
 ORDER_REFRESH = "order_refresh"
 EMPLOYEE_EXPORT = "employee_export"
-# Order refresh requests are sized against the feed in one pass when their
-# distinct cutoffs fit this bound (the request log is a small, fixed table).
-MAX_REQUEST_CUTOFFS = 10_000
 
 
 def job_name(job: str = "job"):
@@ -66,9 +62,9 @@ def request_args_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conf_settings(requests: DataFrame) -> DataFrame:
     """One row per (request, setting) of each request's engine-settings JSON object."""
-    settings = F.try_variant_get(parse_json_object(F.col("conf")), "$", "map<string,variant>")
-    return (requests.select("request_id", F.explode(settings).alias("setting", "_value"))
-            .select("request_id", "setting", F.col("_value").cast("string").alias("value")))
+    # Read as text, so that long numbers keep their digits.
+    settings = F.when(parse_json_object(F.col("conf")).isNotNull(), F.from_json("conf", "map<string,string>"))
+    return requests.select("request_id", F.explode(settings).alias("setting", "value"))
 
 
 def request_conf_settings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,54 +87,50 @@ def refresh_job_args(spark: SparkSession, base_dir: str) -> DataFrame:
     return wm.select(json_object_text(extract_date=F.col("extract_date")).alias("args"))
 
 
+def rows_after(counts: DataFrame, times: DataFrame, sums: list[str]) -> DataFrame:
+    """``sums`` over all rows of ``counts`` later than each ``at`` of ``times``.
+
+    Both tables have a time ``at``; that of ``times`` is distinct and not
+    NULL.  Rows are added up per exact time, per second and per day, and each
+    level is summed within the next, so no task holds more than the times of
+    one second, the seconds of one day, or the days.
+    """
+    marks = times.select("at", *[F.lit(0).cast("long").alias(c) for c in sums], F.lit(True).alias("asked"))
+    level = (counts.select("at", *sums, F.lit(False).alias("asked")).unionByName(marks).groupBy("at")
+             .agg(*[F.sum(c).alias(c) for c in sums], F.max("asked").alias("asked"))
+             .withColumns({"second": F.date_trunc("second", "at").cast("timestamp_ntz"), "day": F.to_date("at")}))
+
+    def later(df: DataFrame, within: list[str], order: str) -> DataFrame:
+        latest_first = (Window.partitionBy(*within).orderBy(F.col(order).desc())
+                        .rowsBetween(Window.unboundedPreceding, -1))
+        return df.withColumns({f"{order}_{c}": F.coalesce(F.sum(c).over(latest_first), F.lit(0)) for c in sums})
+
+    totals = lambda keys: level.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    seconds = later(totals(["day", "second"]), ["day"], "second").drop("day", *sums)
+    days = later(totals(["day"]), [], "day").drop(*sums)
+    return (later(level, ["second"], "at").where("asked").join(seconds, "second").join(days, "day")
+            .select("at", *[(F.col(f"at_{c}") + F.col(f"second_{c}") + F.col(f"day_{c}")).alias(c) for c in sums]))
+
+
 def request_delta_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per runnable order refresh request: feed rows its cutoff extracts and rows left after enrichment.
 
-    The feed is read once.  Each feed row falls into bucket ``b``, the
-    number of distinct request cutoffs strictly before its load time, found
-    by a binary search over the sorted cutoffs.  A request whose cutoff
-    ranks ``j`` (1-based) extracts exactly the rows of buckets ``>= j``.
-    Only per-bucket counts (one per cutoff) meet the requests, so no feed
-    row is paired with a request.  The distinct cutoffs are few (the request
-    log is a small table) and their number is checked before they are used.
+    The feed is read once and only its sums per load time meet the cutoffs.
     """
     requests = (decoded_requests(read_table(spark, base_dir, "job_requests"))
                 .where((F.col("job_name") == ORDER_REFRESH) & F.col("valid"))
                 .select("request_id", "extract_ts"))
-    cutoffs = requests.select("extract_ts").distinct()
-    # One bounded job both checks the number of cutoffs and fetches them.
-    found = cutoffs.limit(MAX_REQUEST_CUTOFFS + 1).collect()
-    if len(found) > MAX_REQUEST_CUTOFFS:
-        raise ValueError(f"more than {MAX_REQUEST_CUTOFFS} distinct request cutoffs")
-    ordered = sorted(r["extract_ts"] for r in found)
-    if not ordered:
-        return requests.select("request_id", "extract_ts",
-                               F.lit(0).cast("long").alias("extracted_rows"),
-                               F.lit(0).cast("long").alias("delta_rows"))
-    bound_values = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in ordered]
-    bounds = F.array(*bound_values)
-
     region_rows = (read_table(spark, base_dir, "region_map")
                    .groupBy("r_code").agg(F.count(F.lit(1)).alias("map_rows")))
     feed = read_table(spark, base_dir, "order_feed").where(F.col("load_ts").isNotNull())
-    weighted = feed.select("load_ts", "r_code").join(
-        broadcast_if_bounded(region_rows, DIMENSION_BROADCAST_ROWS), "r_code", "left")
-    per_bucket = (weighted
-                  .select(count_below(F.col("load_ts"), bound_values).alias("bucket"),
-                          F.coalesce(F.col("map_rows"), F.lit(0)).alias("map_rows"))
-                  .groupBy("bucket")
-                  .agg(F.count(F.lit(1)).alias("rows"), F.sum("map_rows").alias("joined")))
-    # One row per bucket 0..m (m = number of cutoffs), so running sums are tiny.
-    buckets = spark.range(0, len(ordered) + 1).select(F.col("id").cast("int").alias("bucket"))
-    complete = buckets.join(per_bucket, "bucket", "left").fillna(0, ["rows", "joined"])
-    suffix = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    totals = complete.select(
-        "bucket",
-        F.sum("rows").over(suffix).cast("long").alias("extracted_rows"),
-        F.sum("joined").over(suffix).cast("long").alias("delta_rows"))
-    ranked = requests.withColumn(
-        "bucket", F.array_position(bounds, F.col("extract_ts")).cast("int"))
-    return (ranked.join(F.broadcast(totals), "bucket", "left")
+    per_time = (feed.select("load_ts", "r_code")
+                .join(broadcast_if_bounded(region_rows, DIMENSION_BROADCAST_ROWS), "r_code", "left")
+                .groupBy(F.col("load_ts").alias("at"))
+                .agg(F.count(F.lit(1)).alias("extracted_rows"),
+                     F.sum(F.coalesce("map_rows", F.lit(0))).alias("delta_rows")))
+    sizes = rows_after(per_time, requests.select(F.col("extract_ts").alias("at")).distinct(),
+                       ["extracted_rows", "delta_rows"])
+    return (requests.join(sizes, F.col("extract_ts") == F.col("at"))
             .select("request_id", "extract_ts", "extracted_rows", "delta_rows"))
 
 

@@ -30,7 +30,7 @@ from tidemark.functions.timestamps import (
     whole_second_text,
 )
 from tidemark.operators.delta import enriched_delta
-from tidemark.operators.joins import KEY_BROADCAST_ROWS
+from tidemark.operators.joins import KEY_BROADCAST_ROWS, broadcast_if_bounded
 from tidemark.operators.merge import append_as_written, upsert
 from tidemark.operators.multiset import multiset_difference
 from tidemark.operators.staging import stage_table
@@ -214,13 +214,13 @@ def parse_extract_date(args_text: str) -> str:
 
 
 def run_order_job(inputs: OrderInputs, args_text: str, prefix: str,
-                  run_date: dt.date) -> RefreshRun:
-    """The order job as submitted: cutoff from its JSON argument, then extract, enrich, upsert.
+                  run_date: dt.date, merge: str = "upsert") -> RefreshRun:
+    """The order job as submitted: cutoff from its JSON argument, then extract, enrich, merge.
 
     An invalid argument fails before anything is written.
     """
     cutoff = parse_extract_date(args_text)
-    return refresh(inputs, prefix, run_date, cutoff_text=cutoff, use_watermark=False)
+    return refresh(inputs, prefix, run_date, merge=merge, cutoff_text=cutoff, use_watermark=False)
 
 
 def order_refresh_with_param(spark: SparkSession, base_dir: str,
@@ -420,10 +420,16 @@ def upsert_in_place(spark: SparkSession, history_path: str, delta: DataFrame) ->
     n = delta.count()
     history = read_snapshot(spark, history_path)
     dates = stage_table(touched_dates(history, delta, n), "touched-dates")
-    affected = history.join(F.broadcast(dates), history["order_date"].eqNullSafe(dates["order_date"]),
+    affected = history.join(broadcast_if_bounded(dates, KEY_BROADCAST_ROWS), history["order_date"].eqNullSafe(dates["order_date"]),
                             "left_semi")
     rewrite = stage_table(merge_delta(affected, delta, n, "upsert"), "rewrite")
     (rewrite.hint("rebalance", "order_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
      .option("compression", "zlib").orc(history_path))
+    # Days that lost all their rows are not part of the rewrite; replace them by nothing.
+    emptied = dates.join(rewrite.select("order_date").distinct(),
+                         dates["order_date"].eqNullSafe(rewrite["order_date"]), "left_anti")
+    for (day,) in emptied.collect():  # at most one row a day
+        (rewrite.drop("order_date").limit(0).write.mode("overwrite").option("compression", "zlib")
+         .orc(join_path(history_path, f"order_date={day or '__HIVE_DEFAULT_PARTITION__'}")))
     return dates.count()

@@ -206,14 +206,15 @@ def order_key_date_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     inputs, delta, n = _staged(spark, base_dir)
     delta_dates = (delta.where(F.col("order_key").isNotNull())
-                   .select("order_key", F.col("order_date").alias("delta_date")).distinct())
+                   .groupBy("order_key").agg(F.max("order_date").alias("delta_date")))
+    rewritten = delta.select(F.col("order_date").alias("rewritten")).distinct()
     history_dates = (inputs.history.where(F.col("order_key").isNotNull())
                      .join(F.broadcast(delta_keys(delta)) if n <= KEY_BROADCAST_ROWS
                            else delta_keys(delta), "order_key", "left_semi")
                      .groupBy("order_key", F.col("order_date").alias("history_date"))
                      .agg(F.count(F.lit(1)).alias("history_rows")))
-    moved = history_dates.join(delta_dates, "order_key").where(
-        ~F.col("history_date").eqNullSafe(F.col("delta_date")))
+    moved = history_dates.join(delta_dates, "order_key").join(
+        rewritten, F.col("history_date").eqNullSafe(F.col("rewritten")), "left_anti")
     return moved.select("order_key", "history_date", "delta_date", "history_rows")
 
 
@@ -311,12 +312,12 @@ SELECT (SELECT count(*) FROM e) AS extracted_rows, (SELECT count(*) FROM o) AS r
 """
 
 ORDER_KEY_DATE_MOVES_SQL = REFRESH_CTES_SQL + """
-, dd AS (SELECT DISTINCT order_key, order_date AS delta_date FROM delta WHERE order_key IS NOT NULL),
+, dd AS (SELECT order_key, max(order_date) AS delta_date FROM delta WHERE order_key IS NOT NULL GROUP BY 1),
 hd AS (
   SELECT order_key, order_date AS history_date, count(*) AS history_rows FROM orders_flat
   WHERE order_key IN (SELECT order_key FROM dd) GROUP BY order_key, order_date
 )
 SELECT hd.order_key, hd.history_date, dd.delta_date, hd.history_rows
 FROM hd JOIN dd ON hd.order_key = dd.order_key
-WHERE hd.history_date IS DISTINCT FROM dd.delta_date
+WHERE NOT EXISTS (SELECT 1 FROM delta x WHERE x.order_date IS NOT DISTINCT FROM hd.history_date)
 """

@@ -8,7 +8,6 @@ for table names), never spliced into the text, so a value such as
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -32,20 +31,10 @@ def run_sql(spark: SparkSession, text: str) -> DataFrame:
 def bind_sql(spark: SparkSession, text: str, params: Mapping[str, object]) -> DataFrame:
     """Run ``text`` with named parameters bound from ``params``.
 
-    A list value binds one marker per item: ``IN (:codes)`` with
-    ``codes=["OP", "FI"]`` becomes ``IN (:codes_0, :codes_1)``; an empty
-    list becomes ``IN (NULL)``, which selects nothing.
+    A list is bound as one array: ``array_contains(:codes, dept_code)``
+    selects the listed codes, and none for an empty list.
     """
-    args: dict[str, object] = {}
-    for name, value in params.items():
-        if isinstance(value, (list, tuple)):
-            markers = [f"{name}_{i}" for i in range(len(value))]
-            expansion = ", ".join(f":{m}" for m in markers) or "NULL"
-            text = re.sub(rf":{re.escape(name)}\b", expansion, text)
-            args.update(zip(markers, value))
-        else:
-            args[name] = value
-    return spark.sql(text, args=args)
+    return spark.sql(text, args=dict(params))
 
 
 def bind_sql_json(spark: SparkSession, text: str, params_json: str) -> DataFrame:
@@ -99,7 +88,7 @@ def sql_query(spark: SparkSession, base_dir: str, text: str = FEED_VOLUME_SQL) -
 
 
 DEPARTMENT_SELECTION_SQL = (
-    "SELECT name, dept, state FROM IDENTIFIER(:table) WHERE dept_code IN (:codes)")
+    "SELECT name, dept, state FROM IDENTIFIER(:table) WHERE array_contains(:codes, dept_code)")
 DEPARTMENT_PARAMS = '{"table": "employees", "codes": ["OP", "FI"]}'
 
 

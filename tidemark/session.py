@@ -38,13 +38,7 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
-def normalize_path(path: str) -> str:
-    """Comparable form of a path: no ``file:`` scheme, no trailing slash."""
-    p = path.strip()
-    if p.startswith("file://"):
-        p = p[len("file://"):]
-    elif p.startswith("file:"):
-        p = p[len("file:"):]
-    while "//" in p and "://" not in p:
-        p = p.replace("//", "/")
-    return p.rstrip("/") or "/"
+def normalize_path(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of ``path``: equal for relative, dotted and scheme-less spellings."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path.strip())
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString().rstrip("/")

@@ -46,11 +46,12 @@ def read_orc(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def check_not_input(path: str, inputs: list[str | None]) -> None:
     """Refuse an output directory that is, contains or lies inside an input."""
-    out = normalize_path(path)
+    spark = SparkSession.active()
+    out = normalize_path(spark, path)
     for src in inputs:
         if not src:
             continue
-        s = normalize_path(src)
+        s = normalize_path(spark, src)
         if out == s or s.startswith(out + "/") or out.startswith(s + "/"):
             raise ValueError(f"output directory {path!r} overlaps input {src!r}")
 

@@ -32,7 +32,7 @@ from tidemark.plans.feed_checks import QUARANTINE_SCHEMA, classify_feed
 from tidemark.plans.order_refresh import REFRESH_CTES_SQL as _CTES
 from tidemark.session import fresh_work_dir, join_path
 from tidemark.sinks.orc import ORC_COMPRESSION, read_orc
-from tidemark.sources.tables import HISTORY_COLUMNS, ORDER_FEED, ORDERS_FLAT, read_table
+from tidemark.sources.tables import HISTORY_COLUMNS, ORDER_FEED, ORDERS_FLAT, read_table, table_path
 
 FEED_COLUMNS = [f.name for f in ORDER_FEED.fields]
 DEDUP_SCHEMA = T.StructType(ORDERS_FLAT.fields + [T.StructField("load_ts", T.TimestampNTZType())])
@@ -61,6 +61,18 @@ def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None
     return reader.parquet(source_dir)
 
 
+def feed_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``order_feed`` table below ``base_dir`` as a stream, stored as a folder of files or as one file.
+
+    Spark streams folders only, so a single file is picked out of its folder by name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, "order_feed"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_feed_stream(spark, path.toString())
+    return read_feed_stream(spark, base_dir, file_glob=path.getName())
+
+
 def _run_until_caught_up(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -213,7 +225,7 @@ def stream_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     work, cutoff, region_map = _setup(spark, base_dir, "stream-load")
     sink, ck = join_path(work, "orders"), join_path(work, "checkpoint")
     _twice(lambda: incremental_load_stream(
-        read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
+        feed_table_stream(spark, base_dir),
         region_map, cutoff, sink, ck))
     return _sink_rows(spark, sink, ORDERS_FLAT, ck)
 
@@ -223,7 +235,7 @@ def stream_deduplicated_load(spark: SparkSession, base_dir: str) -> DataFrame:
     work, cutoff, region_map = _setup(spark, base_dir, "stream-dedup")
     sink, ck = join_path(work, "orders"), join_path(work, "checkpoint")
     _twice(lambda: deduplicated_load_stream(
-        read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
+        feed_table_stream(spark, base_dir),
         region_map, cutoff, sink, ck))
     return _sink_rows(spark, sink, DEDUP_SCHEMA, ck)
 
@@ -234,7 +246,7 @@ def stream_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     main, quarantine = join_path(work, "loadable"), join_path(work, "quarantine")
     ck = join_path(work, "checkpoint")
     _twice(lambda: quarantine_stream(
-        read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
+        feed_table_stream(spark, base_dir),
         region_map, main, quarantine, ck))
     return _sink_rows(spark, quarantine, QUARANTINE_SCHEMA, ck)
 
@@ -244,7 +256,7 @@ def stream_state_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     work, cutoff, region_map = _setup(spark, base_dir, "stream-totals")
     totals, ck = join_path(work, "totals"), join_path(work, "checkpoint")
     _twice(lambda: state_totals_stream(
-        read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
+        feed_table_stream(spark, base_dir),
         region_map, cutoff, totals, ck))
     return _sink_rows(spark, totals, TOTALS_SCHEMA, ck)
 
@@ -254,7 +266,7 @@ def stream_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     work, cutoff, region_map = _setup(spark, base_dir, "stream-upsert")
     state, ck = join_path(work, "latest"), join_path(work, "checkpoint")
     _twice(lambda: upsert_latest_stream(
-        read_feed_stream(spark, base_dir, file_glob="order_feed.parquet"),
+        feed_table_stream(spark, base_dir),
         region_map, cutoff, state, ck))
     history = read_table(spark, base_dir, "orders_flat")
     version = last_version(spark, ck)
