@@ -43,8 +43,8 @@ PERCENT = 80
 BANDS, ROWS = 20, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 2048
-# The estimate for linked sets is below this in fewer than one of ten thousand cases.
-LEAST_ESTIMATE = 0.76
+# Standard deviations by which the sketches of linked sets may differ more than expected.
+SKETCH_MARGIN = 4
 CHUNK_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20)
@@ -118,11 +118,17 @@ def odd_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def most_different_bits(n: Column, m: Column, similarity: float = LEAST_ESTIMATE) -> Column:
-    """Differing sketch bits expected of sets of ``n`` and ``m`` shingles with the given similarity."""
-    used = 1 - F.exp(-(n + m) / (1 + similarity) / SKETCH_BITS)  # share of ranges with a sample
-    differing = SKETCH_BITS * used * (1 - similarity) * (2 - F.exp(-F.greatest(n, m) / SKETCH_BITS))
-    return SKETCH_BITS / 2 * (1 - F.exp(-2 * differing / SKETCH_BITS)) + 4
+def most_different_bits(n: Column, m: Column) -> Column:
+    """Differing sketch bits that linked sets of ``n`` and ``m`` shingles hardly ever exceed.
+
+    Small sets have nearly every shingle sampled, so their count is almost exact;
+    its spread grows with the share of ranges that hold a sample.
+    """
+    least = PERCENT / 100
+    used = 1 - F.exp(-(n + m) / (1 + least) / SKETCH_BITS)  # share of ranges with a sample
+    samples = SKETCH_BITS * used * (1 - least) * (2 - F.exp(-F.greatest(n, m) / SKETCH_BITS))
+    expected = SKETCH_BITS / 2 * (1 - F.exp(-2 * samples / SKETCH_BITS))
+    return expected + SKETCH_MARGIN * F.sqrt(expected * used) + 1
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +191,7 @@ def _text_key(text: Column) -> Column:
 def confirm_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of set ids that are linked, by the texts that ``sets`` name in ``docs``."""
     pairs = keep(pairs, "pairs")
-    needed = (pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    needed = (pairs.select("a").distinct().union(pairs.select("b").distinct()).toDF("set_id").distinct()
               .join(sets.select("set_id", "text_key"), "set_id"))
     texts = keep(docs.select("text", _text_key(F.col("text")).alias("text_key")).join(needed, "text_key")
                  .groupBy("set_id").agg(F.first("text").alias("text")), "texts")
