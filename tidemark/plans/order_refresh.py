@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,7 +133,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return read_orc(spark, path, ORDERS_FLAT)
 
 
-def _default_prefix(spark: SparkSession, prefix: str | None) -> str:
+def default_prefix(spark: SparkSession, prefix: str | None) -> str:
     return prefix or join_path(fresh_work_dir(spark, "warehouse"), SNAPSHOT_PREFIX)
 
 
@@ -173,7 +174,7 @@ def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, base_dir: str, prefix: str | None = None,
                         run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Weekly load: watermark, extract, enrich, upsert, publish; returns the snapshot read back."""
-    run = refresh(load_order_inputs(spark, base_dir), _default_prefix(spark, prefix), run_date)
+    run = refresh(load_order_inputs(spark, base_dir), default_prefix(spark, prefix), run_date)
     return read_snapshot(spark, run.path)
 
 
@@ -181,7 +182,7 @@ def incremental_refresh_as_written(spark: SparkSession, base_dir: str,
                                    prefix: str | None = None,
                                    run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The load with the append merge and an append-mode snapshot, read back."""
-    run = refresh(load_order_inputs(spark, base_dir), _default_prefix(spark, prefix),
+    run = refresh(load_order_inputs(spark, base_dir), default_prefix(spark, prefix),
                   run_date, merge="append")
     return read_snapshot(spark, run.path)
 
@@ -190,7 +191,7 @@ def snapshot_rerun_same_day(spark: SparkSession, base_dir: str, prefix: str | No
                             run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Run the refresh twice for one run date; the directory holds one run's rows."""
     inputs = load_order_inputs(spark, base_dir)
-    prefix = _default_prefix(spark, prefix)
+    prefix = default_prefix(spark, prefix)
     refresh(inputs, prefix, run_date)
     run = refresh(inputs, prefix, run_date)
     return read_snapshot(spark, run.path)
@@ -201,7 +202,7 @@ def initial_full_load(spark: SparkSession, base_dir: str, prefix: str | None = N
     """First load into an empty warehouse: no watermark, so every timed feed row is published."""
     inputs = OrderInputs(feed=read_table(spark, base_dir, "order_feed"),
                          region_map=read_table(spark, base_dir, "region_map"))
-    run = refresh(inputs, _default_prefix(spark, prefix), run_date)
+    run = refresh(inputs, default_prefix(spark, prefix), run_date)
     return read_snapshot(spark, run.path)
 
 
@@ -247,21 +248,24 @@ def order_refresh_with_param(spark: SparkSession, base_dir: str,
     if row is None:
         raise KeyError(f"no job request {request_id}")
     inputs = load_order_inputs(spark, base_dir)
-    run = run_order_job(inputs, row["args"], _default_prefix(spark, prefix), row["run_date"])
+    run = run_order_job(inputs, row["args"], default_prefix(spark, prefix), row["run_date"])
     return read_snapshot(spark, run.path)
 
 
-def advance_loaded(loaded: DataFrame, feed: DataFrame, cutoff: str | None) -> DataFrame:
-    """Loaded orders plus the extracted feed rows they do not hold yet (multiset difference).
+def loaded_additions(loaded: DataFrame, feed: DataFrame, cutoff: str | None) -> DataFrame:
+    """The extracted feed rows that the loaded orders do not hold yet (multiset difference).
 
     Only loaded rows inside the extraction window can match an extracted
     row, so the comparison reads just that window of ``loaded``.
     """
     window = after_cutoff(F.col("load_ts"), cutoff)
-    extracted = feed.where(window).select(*LOADED_COLUMNS)
-    additions = multiset_difference(extracted, loaded.where(window).select(*LOADED_COLUMNS),
-                                    LOADED_COLUMNS)
-    return loaded.select(*LOADED_COLUMNS).unionByName(additions)
+    return multiset_difference(feed.where(window).select(*LOADED_COLUMNS),
+                               loaded.where(window).select(*LOADED_COLUMNS), LOADED_COLUMNS)
+
+
+def advance_loaded(loaded: DataFrame, feed: DataFrame, cutoff: str | None) -> DataFrame:
+    """Loaded orders plus the extracted feed rows they do not hold yet."""
+    return loaded.select(*LOADED_COLUMNS).unionByName(loaded_additions(loaded, feed, cutoff))
 
 
 def loaded_advance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -298,44 +302,46 @@ def replay_cutoffs(feed: DataFrame, run_times: list[dt.datetime],
     return [None] + [row[f"c{i}"] for i in range(len(run_times) - 1)]
 
 
-def weekly_refresh_replay(spark: SparkSession, base_dir: str, prefix: str | None = None,
-                          first_run: dt.datetime = REPLAY_FIRST_RUN,
-                          runs: int = REPLAY_RUNS) -> DataFrame:
-    """Replay the weekly load from an empty warehouse; one row per run.
+def replay_runs(spark: SparkSession, base_dir: str, prefix: str,
+                run_times: list[dt.datetime]) -> list[RefreshRun]:
+    """Publish the snapshot of every run from an empty warehouse on.
 
     Run i sees the feed up to its run time; everything up to the previous
     run time counts as loaded, which gives the cutoff.  Each snapshot is
     written and read back as the next run's history.
     """
     feed = read_table(spark, base_dir, "order_feed")
-    region_map = read_table(spark, base_dir, "region_map")
-    prefix = _default_prefix(spark, prefix)
-    run_times = [first_run + dt.timedelta(days=7 * i) for i in range(runs)]
-    cutoffs = replay_cutoffs(feed, run_times)
-    history: DataFrame | None = None
-    history_path: str | None = None
+    inputs = OrderInputs(feed=feed, region_map=read_table(spark, base_dir, "region_map"))
+    runs = []
+    for run_ts, cutoff in zip(run_times, replay_cutoffs(feed, run_times)):
+        inputs.feed = feed.where(F.col("load_ts") <= timestamp_literal(f"{run_ts:%Y-%m-%d %H:%M:%S}"))
+        run = refresh(inputs, prefix, run_ts.date(), cutoff_text=cutoff, use_watermark=False)
+        inputs.history, inputs.history_path = read_snapshot(spark, run.path), run.path
+        runs.append(run)
+    return runs
+
+
+def weekly_run_times(first_run: dt.datetime = REPLAY_FIRST_RUN, runs: int = REPLAY_RUNS) -> list[dt.datetime]:
+    """``runs`` run times, a week apart."""
+    return [first_run + dt.timedelta(days=7 * i) for i in range(runs)]
+
+
+def weekly_refresh_replay(spark: SparkSession, base_dir: str, prefix: str | None = None,
+                          first_run: dt.datetime = REPLAY_FIRST_RUN,
+                          runs: int = REPLAY_RUNS) -> DataFrame:
+    """Replay the weekly load from an empty warehouse; one row per run."""
+    run_times = weekly_run_times(first_run, runs)
     reports = []
-    for run_ts, cutoff_text in zip(run_times, cutoffs):
-        run_text = run_ts.strftime("%Y-%m-%d %H:%M:%S")
-        seen = feed.where(F.col("load_ts") <= timestamp_literal(run_text))
-        inputs = OrderInputs(feed=seen, region_map=region_map, history=history,
-                             history_path=history_path)
-        run = refresh(inputs, prefix, run_ts.date(), cutoff_text=cutoff_text,
-                      use_watermark=False)
-        history = read_snapshot(spark, run.path)
-        history_path = run.path
+    for run_ts, run in zip(run_times, replay_runs(spark, base_dir, default_prefix(spark, prefix), run_times)):
         cutoff = (timestamp_literal(run.cutoff) if run.cutoff is not None
                   else F.lit(None).cast("timestamp_ntz"))
-        reports.append(history.agg(
+        reports.append(read_snapshot(spark, run.path).agg(
             F.count(F.lit(1)).alias("history_rows"),
             F.countDistinct("order_key").alias("keys"),
-        ).select(timestamp_literal(run_text).alias("run_ts"), cutoff.alias("cutoff"),
+        ).select(timestamp_literal(f"{run_ts:%Y-%m-%d %H:%M:%S}").alias("run_ts"), cutoff.alias("cutoff"),
                  F.lit(run.delta_rows).cast("long").alias("delta_rows"),
                  "history_rows", "keys"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, reports)
 
 
 # ------------------------------------ expected results as SQL (DuckDB)
