@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.timestamps import shift_hours, whole_second_text
 from tidemark.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_bounded
+from tidemark.operators.staging import stage_table
 from tidemark.sinks.orc import read_orc, write_partitioned_orc
 from tidemark.session import fresh_work_dir
 from tidemark.sources.tables import LOADED_COLUMNS, ORDER_FEED, read_table
@@ -226,10 +227,10 @@ def approx_heavy_regions(spark: SparkSession, base_dir: str, share: float = 0.05
     row per code and task, so the counts are exact at the cost of an
     estimate.
     """
-    per_code = (read_table(spark, base_dir, "order_feed").groupBy("r_code")
-                .agg(F.count(F.lit(1)).alias("rows_est")))
-    return (per_code.withColumn("_share", share_of_total("rows_est"))
-            .where(F.col("_share") >= share).drop("_share"))
+    per_code = stage_table(read_table(spark, base_dir, "order_feed").groupBy("r_code")
+                           .agg(F.count(F.lit(1)).alias("rows_est")), "region-counts")
+    total = per_code.agg(F.sum("rows_est")).first()[0] or 1
+    return per_code.where(F.col("rows_est") / total >= share)
 
 
 def approx_load_lag_quantiles(spark: SparkSession, base_dir: str,
