@@ -1,6 +1,7 @@
 """Groups of near-duplicate documents by MinHash, with odd sketches to check candidates.
 
-A document is its set of distinct shingles of ``WORDS`` consecutive words.
+A document is its set of distinct shingles of WORDS consecutive words, or of
+as many as the caller asks for.
 Documents whose sets have a Jaccard similarity of at least 0.8 are linked, and
 linked documents form a component.
 
@@ -26,6 +27,7 @@ holds other ids; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -38,7 +40,8 @@ from tidemark.llm.tables import keep, read_corpus, send_code
 
 send_code(__name__)
 
-WORDS = 4
+WORDS = 5
+REPORT_WORDS = 4
 PERCENT = 80
 BANDS, ROWS = 20, 4
 SAMPLES = BANDS * ROWS
@@ -46,6 +49,7 @@ SKETCH_BITS = 2048
 # Standard deviations by which the sketches of linked sets may differ more than expected.
 SKETCH_MARGIN = 4
 CHUNK_BYTES = 1 << 20
+GAPS = (b" ", b"\n", b"\t", b"\r", b"\v", b"\f")
 
 _RANDOM = np.random.default_rng(20)
 _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -54,7 +58,21 @@ _FLIPS = _RANDOM.integers(0, 2**63, SAMPLES, np.uint64)
 _FACTORS = _RANDOM.integers(1, 2**63, SAMPLES, np.uint64) | np.uint64(1)
 _IS_GAP = np.isin(np.arange(256), [32, *range(9, 14)])
 _BASE = 0x9E3779B97F4A7C15 - 2  # odd, so that it has an inverse modulo 2**64
-_powers: dict[str, np.ndarray] = {}
+_usual_powers: list[np.ndarray] = []
+
+
+def _powers(count: int) -> list[np.ndarray]:
+    """At least ``count`` powers of the base and of its inverse."""
+    if _usual_powers and count <= CHUNK_BYTES:
+        return _usual_powers
+    powers = []
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
+        p = np.full(max(count, CHUNK_BYTES), base, np.uint64)
+        p[0] = 1
+        powers.append(np.cumprod(p, dtype=np.uint64))
+    if count <= CHUNK_BYTES:
+        _usual_powers.extend(powers)
+    return powers
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -66,33 +84,31 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def _word_codes(text: bytes) -> np.ndarray:
     """A 64-bit code per word: a polynomial in its bytes, from running sums over the whole text."""
-    if not _powers:
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            p = np.full(CHUNK_BYTES + 1, base, np.uint64)
-            p[0] = 1
-            _powers[name] = np.cumprod(p, dtype=np.uint64)
     codes = []
     at = 0
     while at < len(text):
         stop = min(len(text), at + CHUNK_BYTES)
-        if stop < len(text):  # end the chunk between words unless one word fills it
-            gap = max(text.rfind(c, at, stop) for c in (b" ", b"\n", b"\t", b"\r", b"\v", b"\f"))
-            stop = gap + 1 if gap > at else stop
+        if stop < len(text):  # end the chunk between words; a word that fills it is taken whole
+            gap = max(text.rfind(c, at, stop) for c in GAPS)
+            if gap < at:
+                gap = min((g for c in GAPS if (g := text.find(c, stop)) >= 0), default=len(text) - 1)
+            stop = gap + 1
+        up, down = _powers(stop - at)
         part = np.frombuffer(text, np.uint8, stop - at, at)
         edges = np.flatnonzero(np.diff(_IS_GAP[part], prepend=True, append=True))
         starts, ends = edges[::2], edges[1::2]
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODES[part] * _powers["up"][:len(part)], dtype=np.uint64)])
-        codes.append((sums[ends] - sums[starts]) * _powers["down"][starts])
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODES[part] * up[:len(part)], dtype=np.uint64)])
+        codes.append((sums[ends] - sums[starts]) * down[starts])
         at = stop
     return _mixed(np.concatenate(codes)) if codes else np.zeros(0, np.uint64)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
+def shingle_set(text: str | None, n_words: int = WORDS) -> np.ndarray:
     """Sorted distinct 64-bit codes of the shingles of ``text``; only A-Z is lower-cased."""
     words = _word_codes((text or "").encode().lower())
     if not len(words):
         return words
-    width = min(WORDS, len(words))
+    width = min(n_words, len(words))
     count = len(words) - width + 1
     total = np.full(count, width, np.uint64)
     for i in range(width):
@@ -131,12 +147,12 @@ def most_different_bits(n: Column, m: Column) -> Column:
     return expected + SKETCH_MARGIN * F.sqrt(expected * used) + 1
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     band_places = np.arange(BANDS, dtype=np.uint64) * _PLACES[5]
     for batch in batches:
         sizes, ids, bands, sketches = [], [], [], []
         for text in batch.column("text"):
-            shingles = shingle_set(text.as_py())
+            shingles = shingle_set(text.as_py(), n_words)
             sizes.append(len(shingles))
             if not len(shingles):
                 ids.append(None), bands.append(None), sketches.append(None)
@@ -162,7 +178,7 @@ def _may_link(a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (differing <= most_different_bits(n, m))
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets are similar enough."""
     known: dict[bytes, np.ndarray] = {}
 
@@ -170,7 +186,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in known:
             if len(known) >= 64:
                 known.clear()
-            known[key] = shingle_set(text.as_py())
+            known[key] = shingle_set(text.as_py(), n_words)
         return known[key]
 
     for batch in batches:
@@ -188,7 +204,7 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y"))
 
 
-def confirm_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def confirm_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n_words: int = WORDS) -> DataFrame:
     """The ``pairs`` (a, b) of set ids that are linked, by the texts that ``sets`` name in ``docs``."""
     pairs = keep(pairs, "pairs")
     needed = (pairs.select("a").distinct().union(pairs.select("b").distinct()).toDF("set_id").distinct()
@@ -197,7 +213,7 @@ def confirm_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFra
                  .groupBy("set_id").agg(F.first("text").alias("text")), "texts")
     a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     return keep(pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
-                .mapInArrow(_confirm, "a binary, b binary"), "links")
+                .mapInArrow(functools.partial(_confirm, n_words=n_words), "a binary, b binary"), "links")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -225,10 +241,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.toDF("set_id", "component").unionByName(roots)
 
 
-def near_duplicate_components(docs: DataFrame, columns: list[str]) -> DataFrame:
+def near_duplicate_components(docs: DataFrame, columns: list[str], n_words: int = WORDS) -> DataFrame:
     """``columns`` of every row of ``docs`` with n_shingles and ``component`` (null for empty sets)."""
     signed = keep(docs.select(*columns, "text", _text_key(F.col("text")).alias("text_key")).mapInArrow(
-        _signatures, ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
+        functools.partial(_signatures, n_words=n_words), ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
         + ", text_key struct<x:long,y:long>, n_shingles long, set_id binary, bands array<long>, sketch array<long>"),
         "signatures")
     sets = keep(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
@@ -246,7 +262,7 @@ def near_duplicate_components(docs: DataFrame, columns: list[str]) -> DataFrame:
     first_pairs = (member.join(centre, "bucket").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct())
     first_pairs = (first_pairs.join(facts.alias("p"), F.col("a") == F.col("p.set_id"))
                    .join(facts.alias("q"), F.col("b") == F.col("q.set_id")).where(_may_link("p", "q")).select("a", "b"))
-    links = confirm_links(first_pairs, sets, docs)
+    links = confirm_links(first_pairs, sets, docs, n_words)
     components = connected_components(links)
 
     # What still shares a bucket with a set of another component.
@@ -259,7 +275,7 @@ def near_duplicate_components(docs: DataFrame, columns: list[str]) -> DataFrame:
                                  & (F.col("p.set_id") < F.col("q.set_id"))
                                  & (F.col("p.component") != F.col("q.component")) & _may_link("p", "q"))
             .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b")).distinct())
-    late = confirm_links(more, sets, docs)
+    late = confirm_links(more, sets, docs, n_words)
     if late.take(1):
         components = connected_components(links.unionByName(late))
     return (signed.select(*columns, "n_shingles", "set_id").join(components, "set_id", "left")
@@ -267,8 +283,8 @@ def near_duplicate_components(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The component of every document, named by its smallest document id."""
-    labelled = keep(near_duplicate_components(read_corpus(spark, tables_dir), ["doc_id"]), "components")
+    """The component of every document by shingles of REPORT_WORDS words, named by its smallest document id."""
+    labelled = keep(near_duplicate_components(read_corpus(spark, tables_dir), ["doc_id"], REPORT_WORDS), "components")
     smallest = (labelled.where("component IS NOT NULL").groupBy("component")
                 .agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n_documents")))
     return labelled.join(smallest, "component", "left").select(
