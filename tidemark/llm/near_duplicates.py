@@ -270,11 +270,13 @@ def near_duplicate_components(docs: DataFrame, columns: list[str], n_words: int
               .withColumn("component", F.coalesce("component", "set_id")))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("bucket"))
-    left = keep(placed.join(mixed, "bucket").join(facts, "set_id"), "left")
+    left = keep(placed.join(mixed, "bucket").join(sets.drop("text_key"), "set_id"), "left")
+    # Sets that share several buckets meet in one of them only.
+    meet_here = F.array_min(F.array_intersect("p.bands", "q.bands")) == F.col("p.bucket")
     more = (left.alias("p").join(left.alias("q"), (F.col("p.bucket") == F.col("q.bucket"))
                                  & (F.col("p.set_id") < F.col("q.set_id"))
-                                 & (F.col("p.component") != F.col("q.component")) & _may_link("p", "q"))
-            .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b")).distinct())
+                                 & (F.col("p.component") != F.col("q.component")) & _may_link("p", "q") & meet_here)
+            .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b")))
     late = confirm_links(more, sets, docs, n_words)
     if late.take(1):
         components = connected_components(links.unionByName(late))
