@@ -55,6 +55,7 @@ CASES = [
     (ee.export_partition_counts, ee.EXPORT_PARTITION_COUNTS_SQL),
     (ee.employee_export_requests, ee.EXPORT_REQUEST_ROWS_SQL),
     (ee.export_request_sizes, ee.EXPORT_REQUEST_SIZES_SQL),
+    (ee.export_request_replay, ee.REPLAYED_EXPORTS_SQL),
     (ee.employee_dept_code_audit, ee.DEPT_CODE_AUDIT_SQL),
     (ee.employee_duplicates, ee.EMPLOYEE_DUPLICATES_SQL),
     (fs.stream_incremental_load, fs.STREAMED_DELTA_SQL),

@@ -9,7 +9,7 @@ partitioned by ``state``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +122,34 @@ def export_request_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("states", F.lit(0)).cast("long").alias("states")))
 
 
+def replay_exports(employees: DataFrame, requests: DataFrame, path: str) -> str:
+    """Add the rows of every runnable export request to ``path``.
+
+    All are appended by one job, which leaves a few files per state instead of one
+    per state and request.  The files also name each row's request; readers of
+    an export do not see that column.
+    """
+    codes = broadcast_if_bounded(request_codes(requests), DIMENSION_BROADCAST_ROWS)
+    chosen = (employees.join(codes, employees["dept_code"] == codes["code"])
+              .select(*EXPORT_COLUMNS, "request_id"))
+    return write_partitioned_orc(chosen, path, "state", mode="append")
+
+
+def export_request_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay all runnable export requests into one directory; report what each added, as read back."""
+    requests = read_table(spark, base_dir, "job_requests")
+    path = replay_exports(read_table(spark, base_dir, "employees"), requests, _out(spark, out_dir))
+    schema = T.StructType([*EXPORT_SCHEMA, requests.schema["request_id"]])
+    added = read_orc(spark, path, schema).groupBy("request_id").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per request.
+    so_far = (Window.orderBy("submitted_at", "request_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (decoded_requests(requests).where((F.col("job_name") == EMPLOYEE_EXPORT) & F.col("valid"))
+            .select("request_id", "submitted_at").join(added, "request_id", "left")
+            .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
+            .withColumn("total_rows", F.sum("rows").over(so_far)))
+
+
 def employee_dept_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department codes that select nobody as typed: NULL, unclean, or not two letters A-Z."""
     employees = read_table(spark, base_dir, "employees")
@@ -186,3 +214,12 @@ SELECT d.request_id, len(list_distinct(d.dep_codes)) AS codes,
          WHERE rc.request_id = d.request_id) AS states
 FROM d WHERE d.job_name = 'employee_export' AND d.valid
 """)
+
+REPLAYED_EXPORTS_SQL = _requests_sql("""
+, added AS (SELECT rc.request_id, count(*) AS rows
+            FROM rc JOIN employees e ON e.dept_code = rc.code GROUP BY 1)
+SELECT request_id, r.submitted_at, coalesce(a.rows, 0) AS rows,
+       sum(coalesce(a.rows, 0)) OVER (ORDER BY r.submitted_at, request_id)::BIGINT AS total_rows
+FROM d JOIN job_requests r USING (request_id) LEFT JOIN added a USING (request_id)
+WHERE d.job_name = 'employee_export' AND d.valid
+""")
