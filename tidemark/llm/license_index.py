@@ -1,11 +1,11 @@
 """Find licence notices in texts with a positional index of rare licence words.
 
 The index holds, for every word of the notices below that is not everyday
-English, the licence and the word's position.  Each document looks up only
-its rarest licence words, by how few documents of the corpus hold them.
-Index entries that put the start of the notice at the same place of the
-document support each other; a licence is named when they carry enough of
-its notice's weight and the notice's mandatory phrase stands in the document.
+English, the licence and the word's position.  Documents with the mandatory
+phrase of a notice look up all their indexed words; a word weighs more the
+fewer documents of the corpus hold it.  Index entries that put the start of
+the notice at the same place of the document support each other; a licence is
+named when they carry enough of its notice's weight.
 Fixed phrases that name a licence by themselves are found besides.
 
 Defined results: null and empty text has no words, no labels and score 0;
@@ -55,7 +55,6 @@ NOTICES = {
 EVERYDAY = set("a and any are for in is it may met not of on or that the this to use with without you "
                "work person version following free purpose source copy file form terms 0 2 3 4 v".split())
 
-RAREST_WORDS = 12
 MIN_SUPPORT = 0.6
 
 
@@ -99,7 +98,7 @@ def look_up_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def supported_labels(looked_up: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Per ``row`` the licences whose notice its rare words support: (row, notices, support)."""
+    """Per ``row`` the licences whose notice its words support: (row, notices, support)."""
     spark = looked_up.sparkSession
     n_docs = looked_up.count()
     # One row per word of the notices.
@@ -110,13 +109,9 @@ def supported_labels(looked_up: DataFrame, min_support: float = MIN_SUPPORT) ->
     index = F.broadcast(spark.createDataFrame(
         [(w, label, at, idf[w] / full[label]) for w, label, at in _index()],
         "word string, label string, position int, share double"))
-    order = F.array(*[F.lit(w) for w in sorted(idf, key=lambda w: (-idf[w], w))])
-    rare = F.slice(F.array_intersect(order, F.col("indexed.word")), 1, RAREST_WORDS)
-    hits = looked_up.where(F.size("found.line.keyed") > 0).select(
-        "row", "found.line.keyed", "found.indexed")
-    placed = (hits.withColumn("rare", rare)
-              .withColumn("hit", F.explode(F.filter("indexed", lambda x: F.array_contains(F.col("rare"), x["word"]))))
-              .select("row", "keyed", F.col("hit.word").alias("word"), F.col("hit.at").alias("at")))
+    placed = (looked_up.where(F.size("found.line.keyed") > 0)
+              .select("row", "found.line.keyed", F.explode("found.indexed").alias("hit"))
+              .select("row", "keyed", "hit.word", "hit.at"))
     return (placed.join(index, "word").where(F.array_contains("keyed", F.col("label")))
             .groupBy("row", "label", (F.col("at") - F.col("position")).alias("start"))
             .agg(F.sum("share").alias("support"))
