@@ -13,8 +13,7 @@ only blocks whose sum reaches the threshold are scored item by item (the
 weak-AND test on block maxima).
 
 A retrieved item counts as leaked when enough of its three-word sequences
-occur in the passage, in the question and in the answer alike.  Where items
-have no separate answer, the last quarter of their words serves as one.
+occur in the passage.  An item of one or two words is a single sequence.
 
 The benchmark is indexed in blocks of bounded size, each searched in a pass of
 its own; word frequencies are those of the whole benchmark.
@@ -44,7 +43,7 @@ send_code(__name__)
 K1, B = 1.2, 0.75
 LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.5
-ANSWER_SHARE = 0.25
+SEQUENCE_WORDS = 3
 BLOCK_ITEMS = 2
 # Words in a larger share of the blocks are common.
 COMMON_SHARE = 0.08
@@ -52,11 +51,11 @@ COMMON_SHARE = 0.08
 BLOCK_CHARACTERS = 20_000_000
 
 WORD = re.compile(r"\w+")
-FOUND = "item_id long, score double, question_overlap double, answer_overlap double, first_word long"
+FOUND = "item_id long, score double, overlap double, first_word long"
 
 
-def _triples(words: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+def _sequences(words: list[str], length: int) -> set[tuple[str, ...]]:
+    return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
 
 
 class BenchmarkIndex:
@@ -65,15 +64,14 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str]], holders: dict[str, int], n_items: int, mean_length: float):
         self.terms: dict[str, int] = {}  # words outside the index are term 0
         self.ids: list[int] = []
-        self.parts, self.weights = [], []
+        self.sequences, self.weights = [], []
         self.stride = 1
         for item_id, text in sorted(items):
             words = WORD.findall(text.lower())
             if not words:
                 continue
-            cut = max(1, len(words) - max(1, int(len(words) * ANSWER_SHARE)))
             self.ids.append(item_id)
-            self.parts.append((_triples(words[:cut]), _triples(words[cut:]) or _triples(words[:cut])))
+            self.sequences.append(_sequences(words, min(SEQUENCE_WORDS, len(words))))
             self.stride = max(self.stride, len(words))
             weights = {}
             for word, n in Counter(words).items():
@@ -117,8 +115,8 @@ class BenchmarkIndex:
         pairs = set(zip((found // n).tolist(), (found % n).tolist()))
         return sorted(pairs | {(p, b) for b in self.always.tolist() for p in range(n_passages)})
 
-    def leaks(self, text: str | None) -> list[tuple[int, float, float, float, int]]:
-        """Per leaked item its best passage: (item id, score, question and answer overlap, first word)."""
+    def leaks(self, text: str | None) -> list[tuple[int, float, float, int]]:
+        """Per leaked item its best passage: (item id, score, overlap, first word)."""
         words = WORD.findall((text or "").lower())
         if not words or not self.ids:
             return []
@@ -132,11 +130,11 @@ class BenchmarkIndex:
                 score = sum(weight for term, weight in self.weights[number].items() if term in query)
                 if score < LEAST_SCORE:
                     continue
-                there = _triples(words[start:end])
-                question, answer = (len(part & there) / len(part) for part in self.parts[number])
-                if min(question, answer) >= LEAST_OVERLAP:
-                    hit = (self.ids[number], score, question, answer, start)
-                    best[hit[0]] = max(hit, best.get(hit[0], hit), key=lambda h: (h[2] + h[3], -h[4]))
+                own = self.sequences[number]
+                overlap = len(own & _sequences(words[start:end], len(next(iter(own))))) / len(own)
+                if overlap >= LEAST_OVERLAP:
+                    hit = (self.ids[number], score, overlap, start)
+                    best[hit[0]] = max(hit, best.get(hit[0], hit), key=lambda h: (h[2], -h[3]))
         return list(best.values())
 
 
@@ -173,9 +171,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         for leak in index.leaks(text.as_py())]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int64(), *[pa.float64()] * 3,
+                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int64(), *[pa.float64()] * 2,
                                                                      pa.int64()])],
-                        ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"])
+                        ["doc_id", "item_id", "score", "overlap", "first_word"])
 
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, " + FOUND)
 
