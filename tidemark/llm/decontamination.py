@@ -19,8 +19,8 @@ The benchmark is indexed in blocks of bounded size, each searched in a pass of
 its own; word frequencies are those of the whole benchmark.
 
 Defined results: null or empty documents and items match nothing; repeated
-documents are reported each, repeated items once per item id; empty tables
-give an empty result.
+documents are reported each, repeated items once per item id; items without an
+id are reported each, with a null id; empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -61,12 +61,12 @@ def _sequences(words: list[str], length: int) -> set[tuple[str, ...]]:
 class BenchmarkIndex:
     """Postings of benchmark items by term, in blocks that know their largest weight."""
 
-    def __init__(self, items: list[tuple[int, str]], holders: dict[str, int], n_items: int, mean_length: float):
+    def __init__(self, items: list[tuple[int | None, str]], holders: dict[str, int], n_items: int, mean_length: float):
         self.terms: dict[str, int] = {}  # words outside the index are term 0
-        self.ids: list[int] = []
+        self.ids: list[int | None] = []
         self.sequences, self.weights = [], []
         self.stride = 1
-        for item_id, text in sorted(items):
+        for item_id, text in sorted(items, key=lambda item: (item[0] is None, item[0] or 0, item[1])):
             words = WORD.findall(text.lower())
             if not words:
                 continue
@@ -115,14 +115,14 @@ class BenchmarkIndex:
         pairs = set(zip((found // n).tolist(), (found % n).tolist()))
         return sorted(pairs | {(p, b) for b in self.always.tolist() for p in range(n_passages)})
 
-    def leaks(self, text: str | None) -> list[tuple[int, float, float, int]]:
+    def leaks(self, text: str | None) -> list[tuple[int | None, float, float, int]]:
         """Per leaked item its best passage: (item id, score, overlap, first word)."""
         words = WORD.findall((text or "").lower())
         if not words or not self.ids:
             return []
         known = self.terms.get
         terms = np.fromiter((known(w, 0) for w in words), np.int64, len(words))
-        best: dict[int, tuple] = {}
+        best: dict[tuple, tuple] = {}
         for passage, block in self.hopeful_blocks(terms, -(-len(words) // self.stride)):
             start, end = passage * self.stride, (passage + 2) * self.stride
             query = set(terms[start:end].tolist())
@@ -134,20 +134,22 @@ class BenchmarkIndex:
                 overlap = len(own & _sequences(words[start:end], len(next(iter(own))))) / len(own)
                 if overlap >= LEAST_OVERLAP:
                     hit = (self.ids[number], score, overlap, start)
-                    best[hit[0]] = max(hit, best.get(hit[0], hit), key=lambda h: (h[2], -h[3]))
+                    item = (hit[0], number if hit[0] is None else None)
+                    best[item] = max(hit, best.get(item, hit), key=lambda h: (h[2], -h[3]))
         return list(best.values())
 
 
 def build_indexes(benchmark: DataFrame) -> list[BenchmarkIndex]:
     """Indexes of all items (item_id, text), each over a block of about BLOCK_CHARACTERS."""
-    items = keep(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct(),
+    items = keep(benchmark.where("text IS NOT NULL").select("item_id", "text").distinct(),
                  "items")
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("(?U)\\w+"), F.lit(0))))
     n_items, characters, words = items.agg(
         F.count("*"), F.sum(F.length("text")),
         F.sum(F.size(F.regexp_extract_all(F.lower("text"), F.lit("(?U)\\w+"), F.lit(0))))).first()
     blocks = max(1, -(-(characters or 0) // BLOCK_CHARACTERS))
-    placed = items.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
+    place = F.when(F.col("item_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("item_id"))
+    placed = items.withColumn("block", F.pmod(place, F.lit(blocks)))
     holders = keep(items.select(word.alias("word")).groupBy("word").count(), "holders")
     indexes = []
     for block in range(blocks):
