@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +21,28 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Lists that collect the folders of tables written meanwhile, innermost last.
+_collecting: list[list[str]] = []
+
+
+@contextmanager
+def collect_kept() -> Iterator[list[str]]:
+    """The folders that ``keep`` writes inside the ``with`` block."""
+    folders: list[str] = []
+    _collecting.append(folders)
+    try:
+        yield folders
+    finally:
+        _collecting.pop()
+
+
+def remove_kept(spark: SparkSession, folders: list[str]) -> None:
+    """Delete tables that ``collect_kept`` listed, once nothing reads them any more; empties the list."""
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def keep(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
 
@@ -27,6 +51,8 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_work_dir(spark, label)
+    if _collecting:
+        _collecting[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
