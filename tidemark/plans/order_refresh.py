@@ -101,9 +101,9 @@ def merge_delta(history: DataFrame | None, delta: DataFrame, delta_rows: int,
         return delta
     small = delta_rows <= KEY_BROADCAST_ROWS
     if merge == "upsert":
-        return upsert(history, delta, broadcast_keys=small)
+        return upsert(history, delta, broadcast_keys=small, delta_rows=delta_rows)
     if merge == "append":
-        return append_as_written(history, delta, broadcast_counts=small)
+        return append_as_written(history, delta, broadcast_counts=small, delta_rows=delta_rows)
     raise ValueError(f"unknown merge {merge!r}; use 'upsert' or 'append'")
 
 
