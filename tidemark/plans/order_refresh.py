@@ -43,6 +43,7 @@ from tidemark.operators.watermark import (
 )
 from tidemark.session import fresh_work_dir, join_path
 from tidemark.sinks.orc import check_not_input, publish_snapshot, read_orc
+from tidemark.sinks.snapshots import copies_possible
 from tidemark.sources.tables import (
     LOADED_COLUMNS,
     ORDERS_FLAT,
@@ -65,6 +66,8 @@ class OrderInputs:
     loaded: DataFrame | None = None
     history: DataFrame | None = None
     history_path: str | None = None
+    # history_path is an earlier snapshot, whose untouched days need not be written anew
+    history_is_snapshot: bool = False
 
 
 @dataclass
@@ -116,15 +119,24 @@ def refresh(inputs: OrderInputs, prefix: str, run_date: dt.date,
     it); ``merge="append"`` appends, so a same-day rerun adds a second copy.  With
     ``use_watermark`` the cutoff comes from ``inputs.loaded``; otherwise
     ``cutoff_text`` is used as given (None loads everything timed).
+
+    An upsert into an earlier snapshot reads and encodes only the order dates
+    that it changes; the files of all others are copied.
     """
     check_not_input(snapshot_dir_name(prefix, run_date), [inputs.history_path])
     cutoff = run_cutoff(inputs) if use_watermark else cutoff_text
     delta = stage_table(enriched_delta(inputs.feed, inputs.region_map, cutoff), "delta")
     delta_rows = delta.count()
-    merged = merge_delta(inputs.history, delta, delta_rows, merge)
+    history, carry_from, days = inputs.history, None, set()
+    if merge == "upsert" and inputs.history_is_snapshot and copies_possible(delta.sparkSession, inputs.history_path):
+        carry_from = inputs.history_path
+        days = {r["order_date"] for r in touched_dates(history, delta, delta_rows).collect()}  # a row a day
+        history = history.where(F.col("order_date").isin(days - {None}) | (
+            F.col("order_date").isNull() if None in days else F.lit(False)))
+    merged = merge_delta(history, delta, delta_rows, merge)
     mode = "overwrite" if merge == "upsert" else "append"
-    path = publish_snapshot(merged, prefix, run_date, mode=mode,
-                            inputs=[inputs.history_path])
+    path = publish_snapshot(merged, prefix, run_date, mode=mode, inputs=[inputs.history_path], carry_from=carry_from,
+                            rewritten={day and day.isoformat() for day in days})
     return RefreshRun(cutoff=cutoff, path=path, delta_rows=delta_rows)
 
 
@@ -317,6 +329,7 @@ def replay_runs(spark: SparkSession, base_dir: str, prefix: str,
         inputs.feed = feed.where(F.col("load_ts") <= timestamp_literal(f"{run_ts:%Y-%m-%d %H:%M:%S}"))
         run = refresh(inputs, prefix, run_ts.date(), cutoff_text=cutoff, use_watermark=False)
         inputs.history, inputs.history_path = read_snapshot(spark, run.path), run.path
+        inputs.history_is_snapshot = True
         runs.append(run)
     return runs
 

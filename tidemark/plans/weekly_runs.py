@@ -48,14 +48,15 @@ def run_week(spark: SparkSession, database: str, prefix: str, run_time: dt.datet
     loaded = spark.table(f"{database}.orders_loaded")
     feed = spark.table(f"{database}.order_feed").where(
         F.col("load_ts") <= timestamp_literal(f"{run_time:%Y-%m-%d %H:%M:%S}"))
-    if history_path:
+    continued = history_path is not None
+    if continued:
         history = read_snapshot(spark, history_path)
     else:
         history = spark.table(f"{database}.orders_flat").select(*HISTORY_COLUMNS)
         history_path = (spark.sql(f"DESCRIBE TABLE EXTENDED {database}.orders_flat")
                         .where("col_name = 'Location'").first()["data_type"])
     inputs = OrderInputs(feed=feed, region_map=spark.table(f"{database}.region_map"),
-                         history=history, history_path=history_path)
+                         history=history, history_path=history_path, history_is_snapshot=continued)
     run = refresh(inputs, prefix, run_time.date(), cutoff_text=cutoff or resolve_cutoff(loaded),
                   use_watermark=False)
     # Staged first: the comparison reads the table that is appended to.

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.timestamps import snapshot_dir_name
 from tidemark.session import normalize_path
+from tidemark.sinks.snapshots import beside, carry_partitions, swap_in
 
 ORC_COMPRESSION = "zlib"
 
@@ -58,12 +59,27 @@ def check_not_input(path: str, inputs: list[str | None]) -> None:
 
 def publish_snapshot(df: DataFrame, prefix: str, run_date: dt.date,
                      partition_by: str = "order_date", mode: str = "overwrite",
-                     inputs: list[str | None] | None = None) -> str:
+                     inputs: list[str | None] | None = None, carry_from: str | None = None,
+                     rewritten: set[str | None] = frozenset()) -> str:
     """Write a dated snapshot to ``prefix`` + run date (yyyy-MM-dd).
 
-    The default overwrite makes a rerun for the same run date replace that
-    run's directory only; other run dates under the prefix are untouched.
+    With the default overwrite, a rerun for the same run date replaces that
+    run's directory only; other run dates under the prefix are untouched.  The
+    snapshot is written beside its place and swapped in when complete, so a run
+    that fails leaves the old one as it was.  The replaced one stays under a
+    hidden name for its owner to delete.
+
+    ``carry_from`` names an earlier snapshot whose partitions go into this one
+    as they are, but for the values ``rewritten``, which ``df`` must hold in full.
     """
     path = snapshot_dir_name(prefix, run_date)
     check_not_input(path, inputs or [])
-    return write_partitioned_orc(df, path, partition_by, mode=mode)
+    if mode != "overwrite":
+        return write_partitioned_orc(df, path, partition_by, mode=mode)
+    spark = df.sparkSession
+    new = beside(spark, path, "new")
+    write_partitioned_orc(df, new, partition_by, mode="errorifexists")
+    if carry_from:
+        carry_partitions(spark, carry_from, new, partition_by, rewritten)
+    swap_in(spark, new, path)
+    return path
