@@ -23,6 +23,7 @@ CASES = [
     (orf.incremental_refresh, orf.UPSERTED_SNAPSHOT_SQL),
     (orf.incremental_refresh_as_written, orf.APPENDED_HISTORY_SQL),
     (orf.snapshot_rerun_same_day, orf.UPSERTED_SNAPSHOT_SQL),
+    (orf.standing_history, orf.UPSERTED_SNAPSHOT_SQL),
     (orf.initial_full_load, orf.FULL_LOAD_SQL),
     (orf.loaded_advance, orf.ADVANCED_LOADED_SQL),
     (rr.delta_key_conflicts, rr.DELTA_KEY_CONFLICTS_SQL),

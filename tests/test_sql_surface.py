@@ -25,6 +25,22 @@ def test_values_are_bound_not_spliced(spark, data_root):
     assert both > op > 0
 
 
+def test_listed_values_reach_the_scan(spark, data_root):
+    register_views(spark, f"{data_root}/odd", ["employees"])
+    text = """SELECT name, ' IN (:codes) ' AS quoted, dept_code AS `IN (:codes)` -- IN (:codes)
+        FROM employees WHERE dept_code in ( :codes ) AND state NOT IN (:states)"""
+    found = bind_sql(spark, text, {"codes": ["OP", "O'"], "states": ["07"]})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "In(dept_code, [O',OP])" in plan or "In(dept_code, [OP,O'])" in plan
+    same = bind_sql(spark, "SELECT name FROM employees WHERE array_contains(:codes, dept_code) AND state <> '07'",
+                    {"codes": ["OP", "O'"]})
+    assert found.count() == same.count() > 0
+    assert {r["quoted"] for r in found.collect()} == {" IN (:codes) "} and "IN (:codes)" in found.columns
+    assert bind_sql(spark, "SELECT 1 FROM employees WHERE dept_code IN (:codes)", {"codes": []}).count() == 0
+    with pytest.raises(ValueError):
+        bind_sql(spark, "SELECT 1 WHERE 1 IN (:a)", {"a": [1], "a_0": 2})
+
+
 def test_parameters_must_be_a_json_object(spark):
     with pytest.raises(ValueError):
         bind_sql_json(spark, SELECT, '["employees"]')

@@ -149,3 +149,29 @@ def test_a_stream_without_files_commits_nothing(setup):
     empty = fs.read_feed_stream(spark, source + "/*", file_glob="no-such-file.parquet")
     fs.incremental_load_stream(empty, region, CUTOFF, join_path(work, "none"), ck)
     assert fs.last_version(spark, ck) is None
+
+
+def test_a_backlog_takes_several_batches_and_survives_a_stop_between_them(setup, monkeypatch):
+    spark, work, source, region, _ = setup
+    for i in range(3):
+        land(spark, source, i)
+    sink, ck = join_path(work, "orders"), join_path(work, "ck")
+
+    def load():
+        # One byte a batch: each takes the one file that it must.
+        fs.incremental_load_stream(fs.read_feed_stream(spark, source + "/*", batch_bytes=1), region, CUTOFF, sink, ck)
+
+    def stop_after_a_batch(writer):
+        query = writer.trigger(availableNow=True).start()
+        while query.isActive and not query.recentProgress:
+            query.awaitTermination(0.05)
+        query.stop()
+
+    with monkeypatch.context() as patched:
+        patched.setattr(fs, "_run_until_caught_up", stop_after_a_batch)
+        load()
+    load()
+    assert fs.last_version(spark, ck) >= 2
+    feed = spark.createDataFrame([r for f in FILES for r in f], ORDER_FEED)
+    expected = enriched_delta(feed, region, CUTOFF)
+    assert Counter(read_orc(spark, sink, ORDERS_FLAT).collect()) == Counter(expected.collect())

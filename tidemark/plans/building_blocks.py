@@ -21,6 +21,7 @@ from tidemark.functions.timestamps import (
     strip_fraction,
     whole_second_text,
 )
+from tidemark.operators.caching import CachedView
 from tidemark.operators.delta import enriched_delta
 from tidemark.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_bounded
 from tidemark.operators.merge import delta_keys
@@ -77,14 +78,13 @@ def temp_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cache_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The enriched delta cached under a view name and read twice from the cache."""
+    """The enriched delta cached under a view name and read twice from the cache.
+
+    The result reads the cache, so the view ``delta_cached`` stays until the
+    next call replaces it; jobs close their ``CachedView`` when they are done.
+    """
     inputs = load_order_inputs(spark, base_dir)
-    if spark.catalog.tableExists("delta_cached"):
-        spark.catalog.uncacheTable("delta_cached")
-    enriched_delta(inputs.feed, inputs.region_map, run_cutoff(inputs)) \
-        .createOrReplaceTempView("delta_cached")
-    spark.catalog.cacheTable("delta_cached")
-    cached = spark.table("delta_cached")
+    cached = CachedView(enriched_delta(inputs.feed, inputs.region_map, run_cutoff(inputs)), "delta_cached").rows
     return cached.unionAll(cached)
 
 

@@ -42,7 +42,7 @@ from tidemark.operators.watermark import (
     watermark_lookback as watermark_frame,
 )
 from tidemark.session import fresh_work_dir, join_path
-from tidemark.sinks.orc import check_not_input, publish_snapshot, read_orc
+from tidemark.sinks.orc import check_not_input, publish_snapshot, read_orc, write_partitioned_orc
 from tidemark.sinks.snapshots import copies_possible
 from tidemark.sources.tables import (
     LOADED_COLUMNS,
@@ -290,6 +290,15 @@ def loaded_advance(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return read_orc(spark, target, ORDERS_LOADED)
 
 
+def standing_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The order history kept as one table, after this week's delta changed the days that it affects."""
+    inputs = load_order_inputs(spark, base_dir)
+    path = write_partitioned_orc(inputs.history, path or join_path(fresh_work_dir(spark, "warehouse"), "orders_flat"),
+                                 "order_date", mode="errorifexists")
+    upsert_in_place(spark, path, enriched_delta(inputs.feed, inputs.region_map, run_cutoff(inputs)))
+    return read_snapshot(spark, path)
+
+
 REPLAY_FIRST_RUN = dt.datetime(2025, 11, 7, 12, 15, 0)
 REPLAY_RUNS = 9
 

@@ -28,13 +28,35 @@ def run_sql(spark: SparkSession, text: str) -> DataFrame:
     return spark.sql(text)
 
 
+def _spread_lists(spark: SparkSession, text: str, lists: Mapping[str, Sequence[object]]) -> str:
+    """``text`` with ``IN (:name)`` of each list as one marker an item; an empty list becomes NULL.
+
+    Spark's own lexer finds the markers, so quoted text and comments stay as they are.
+    """
+    jvm = spark._jvm
+    source = jvm.org.antlr.v4.runtime.CharStreams.fromString(text)
+    tokens = [(t.getText(), t.getStartIndex(), t.getStopIndex() + 1)
+              for t in jvm.org.apache.spark.sql.catalyst.parser.SqlBaseLexer(source).getAllTokens() if t.getChannel() == 0]
+    for (before, _, _), (opening, _, _), (colon, start, _), (name, _, end), (closing, _, _) in reversed(
+            list(zip(*[tokens[i:] for i in range(5)]))):
+        if (before.upper(), opening, colon, closing) == ("IN", "(", ":", ")") and name in lists:
+            markers = ", ".join(f":{name}_{i}" for i in range(len(lists[name]))) or "NULL"
+            text = text[:start] + markers + text[end:]
+    return text
+
+
 def bind_sql(spark: SparkSession, text: str, params: Mapping[str, object]) -> DataFrame:
     """Run ``text`` with named parameters bound from ``params``.
 
-    A list is bound as one array: ``array_contains(:codes, dept_code)``
-    selects the listed codes, and none for an empty list.
+    A list after IN is bound item by item: ``dept_code IN (:codes)`` selects
+    the listed codes, and none for an empty list, and the scan gets the
+    codes as a filter.  Elsewhere a list is bound as one array.
     """
-    return spark.sql(text, args=dict(params))
+    lists = {name: value for name, value in params.items() if isinstance(value, (list, tuple))}
+    items = {f"{name}_{i}": item for name, value in lists.items() for i, item in enumerate(value)}
+    if items.keys() & params.keys():
+        raise ValueError(f"parameter names clash with list items: {sorted(items.keys() & params.keys())}")
+    return spark.sql(_spread_lists(spark, text, lists) if lists else text, args={**params, **items})
 
 
 def bind_sql_json(spark: SparkSession, text: str, params_json: str) -> DataFrame:
@@ -88,7 +110,7 @@ def sql_query(spark: SparkSession, base_dir: str, text: str = FEED_VOLUME_SQL) -
 
 
 DEPARTMENT_SELECTION_SQL = (
-    "SELECT name, dept, state FROM IDENTIFIER(:table) WHERE array_contains(:codes, dept_code)")
+    "SELECT name, dept, state FROM IDENTIFIER(:table) WHERE dept_code IN (:codes)")
 DEPARTMENT_PARAMS = '{"table": "employees", "codes": ["OP", "FI"]}'
 
 

@@ -34,6 +34,9 @@ from tidemark.session import fresh_work_dir, join_path
 from tidemark.sinks.orc import ORC_COMPRESSION, read_orc
 from tidemark.sources.tables import HISTORY_COLUMNS, ORDER_FEED, ORDERS_FLAT, read_table, table_path
 
+# Input of one micro-batch: a backlog is worked off in several.
+BATCH_BYTES = 64 * 2**30
+
 FEED_COLUMNS = [f.name for f in ORDER_FEED.fields]
 DEDUP_SCHEMA = T.StructType(ORDERS_FLAT.fields + [T.StructField("load_ts", T.TimestampNTZType())])
 TOTALS_SCHEMA = T.StructType([
@@ -47,17 +50,20 @@ LATEST_SCHEMA = DEDUP_SCHEMA
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The order feed as a stream of the files arriving in ``source_dir``.
 
     ``file_glob`` restricts the files taken (for a folder that also holds
-    other tables); ``max_files_per_trigger`` bounds a micro-batch.
+    other tables).  A micro-batch takes files until they reach ``batch_bytes``,
+    and at least one; ``max_files_per_trigger`` bounds their number instead.
     """
     reader = spark.readStream.schema(ORDER_FEED)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(batch_bytes))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source_dir)
 
 
