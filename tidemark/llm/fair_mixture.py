@@ -5,15 +5,14 @@ Every source gets a target number of words: its weight's share of the budget
 is cut off goes to the other sources by weight until none is above.  The
 documents of a source queue in shuffled order, and again for each further
 pass over the source.  A document's virtual finish time is the number of its
-source's words queued before it and half its own, divided by the source's
-target.  Taking all documents in order of finish time until the budget is
-spent gives every source its target, to within half a document.  The few
-documents that are long against their source's target queue first, so that
-the last ones taken are short.
+source's words queued up to its end, divided by the source's target.  In the
+global order of finish times the targets, and so the budget, are used up at
+time 1, where the mixture ends.  A document that is being served then is taken
+in part; where only whole documents are wanted, it is taken if more than half
+of it is served.
 
-The order is a hash of the document, so reruns agree.  The finish times are
-cut into ranges whose subtotals locate the budget's end; only documents of
-the one range that holds it are ordered exactly.
+The order is a hash of the document, so reruns agree and long documents have no
+advantage over short ones.
 
 Defined results: null or empty text has size 0 and nothing of it is taken;
 a null source is a source of its own, after all others; equal documents queue
@@ -30,9 +29,6 @@ from tidemark.operators.joins import broadcast_if_bounded
 
 WEIGHTS = (1, 2, 3)
 MAX_PASSES = 3
-# Documents above this share of their source's target queue first.
-LONG_SHARE = 0.01
-ROWS_PER_RANGE = 50_000
 SOURCE_BROADCAST_ROWS = 100_000
 
 
@@ -58,73 +54,66 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                     F.least("cap", F.col("level") * F.col("weight")).alias("target")))
 
 
-def _finish_time(turn: Column | int) -> Column:
-    return (turn * F.col("source_size") + F.col("queued") - F.col("size") / 2) / F.col("target")
-
-
-def budget_end(queued: DataFrame, max_passes: int = MAX_PASSES) -> float:
-    """The finish time at which all sources together have used up the budget."""
-    turns = queued.where("size > 0 AND target > 0").select(
-        "size", F.explode(F.array(*[_finish_time(i) for i in range(max_passes)])).alias("finish"))
-    # Everything is over soon after time 1; later turns only need one range.
-    ranges = max(64, -(-queued.count() // ROWS_PER_RANGE))
-    turns = turns.withColumn("range", F.floor(F.least("finish", F.lit(2.0)) * ranges))
-    so_far = Window.partitionBy(F.lit(1)).orderBy("range")
-    budget = queued.agg(F.sum("size")).first()[0] or 0
-    last = (turns.groupBy("range").agg(F.sum("size").alias("words"))
-            .withColumn("upto", F.sum("words").over(so_far))
-            .where(F.col("upto") >= budget).orderBy("range").limit(1).collect())
-    if not last:
-        return 0.0
-    in_order = Window.partitionBy(F.lit(1)).orderBy("finish")
-    end = (turns.where(F.col("range") == last[0]["range"])
-           .withColumn("upto", F.sum("size").over(in_order) + (last[0]["upto"] - last[0]["words"]))
-           .where(F.col("upto") <= budget).agg(F.max("finish")).first()[0])
-    return end if end is not None else last[0]["range"] / ranges
-
-
-def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS,
-                max_passes: int = MAX_PASSES) -> DataFrame:
-    """``sized`` with source_size, target and ``copies`` to take of each row (0 .. max_passes).
+def queue_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
+    """``sized`` with source_size, target and ``queued``, the words of its source up to each row's end.
 
     ``sized`` has ``source``, ``size`` and ``place``, a 64-bit hash that
     shuffles the rows of a source.
     """
     targets = keep(source_targets(sized, weights, max_passes), "targets").select(
         F.col("source").alias("_source"), "source_size", "target")
-    aimed = (sized.join(broadcast_if_bounded(targets, SOURCE_BROADCAST_ROWS),
-                        F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-             .withColumn("place", F.when(
-                 F.col("size") > LONG_SHARE * F.col("target"),
-                 F.shiftrightunsigned("place", 16) + F.lit(-2**63)).otherwise(F.col("place"))))
-    queued = keep(running_totals(aimed, "source", "place", F.col("size"), "queued"), "queue")
-    end = budget_end(queued, max_passes)
-    taken = sum(F.coalesce(_finish_time(i) <= end, F.lit(False)).cast("int") for i in range(max_passes))
-    return queued.withColumn("copies", F.when(F.col("size") > 0, taken).otherwise(0)).drop("queued")
+    aimed = sized.join(broadcast_if_bounded(targets, SOURCE_BROADCAST_ROWS),
+                       F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    return running_totals(aimed, "source", "place", F.col("size"), "queued")
+
+
+def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
+    """``queue_sources`` with ``taken``, the words that the mixture takes of each row, and its first ``finish_time``."""
+    # Words of the source's target that are left when a turn of the row begins.
+    left = [F.floor("target") - turn * F.col("source_size") - F.col("queued") + F.col("size")
+            for turn in range(max_passes)]
+    taken = sum(F.greatest(F.lit(0), F.least(F.col("size"), words)) for words in left)
+    return queue_sources(sized, weights, max_passes).withColumns({
+        "taken": taken.cast("long"), "finish_time": F.when(F.col("size") > 0, F.col("queued") / F.col("target"))})
 
 
 def mixture_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mixture takes of every document."""
+    """How many words the mixture takes of every document, in the order of their finish times."""
     docs = read_corpus(spark, tables_dir).select(
         "doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size"),
         F.xxhash64("text").alias("text_hash"))
     sized = keep(number_copies(docs).select(
         "doc_id", "source", "size", F.xxhash64("doc_id", "text_hash", "copy").alias("place")), "sizes")
-    return mix_sources(sized).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("copies") * F.col("size")).cast("long").alias("taken"), "source")
+    return (mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "source", "finish_time")
+            .orderBy(F.asc_nulls_last("finish_time")))
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of the mixture; a document taken twice is there twice."""
-    columns = docs.columns
-    # The sizes are worked out on narrow rows that find their document again by ``row``.
-    whole = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"))
-                 .withColumn("row", F.monotonically_increasing_id()), "corpus")
-    sized = keep(whole.select(
-        "row", F.col("doc.source").alias("source"),
-        F.size(words_of(F.col("doc.text"))).cast("long").alias("size"),
-        F.xxhash64("doc.doc_id", "doc.text").alias("place")), "sizes")
-    taken = mix_sources(sized).where("copies > 0").select("row", "copies")
-    return (whole.join(taken, "row")
-            .withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
+    """The documents of the mixture; a document taken twice is there twice.
+
+    Whether a document is taken follows from its place in the queue alone, so
+    a few places per source tell it and whole documents are never shuffled.
+    """
+    place = F.xxhash64("doc_id", "text")
+    sized = keep(docs.select("source", F.size(words_of(F.col("text"))).cast("long").alias("size"), place.alias("place")),
+                 "sizes")
+    queued = keep(queue_sources(sized).where("size > 0"), "queue")
+    served = [turn * F.col("source_size") + F.col("queued") - F.col("size") / 2 <= F.col("target")
+              for turn in range(MAX_PASSES)]
+    last = queued.groupBy("source").agg(*[F.max(F.when(s, F.col("place"))).alias(f"last{i}") for i, s in enumerate(served)])
+    # Rows with the same place are repeated rows: of those at the end, the right share is taken.
+    shares = (queued.join(broadcast_if_bounded(last.withColumnRenamed("source", "_source"), SOURCE_BROADCAST_ROWS),
+                          F.col("source").eqNullSafe(F.col("_source")))
+              .groupBy("source").agg(*[F.max(f"last{i}").alias(f"last{i}") for i in range(MAX_PASSES)],
+                                     *[F.avg(F.when(F.col("place") == F.col(f"last{i}"), s.cast("int"))).alias(f"share{i}")
+                                       for i, s in enumerate(served)]))
+    ends = keep(shares, "ends").withColumnRenamed("source", "_source")
+    copies = sum(F.coalesce((F.col("_place") < F.col(f"last{i}")) | (
+        (F.col("_place") == F.col(f"last{i}")) & (F.rand(i) < F.col(f"share{i}"))), F.lit(False)).cast("int")
+        for i in range(MAX_PASSES))
+    has_words = F.coalesce(F.col("text"), F.lit("")).rlike("[^\\x20\\x09-\\x0D]")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("source").alias("_own"),
+                        F.when(has_words, place).alias("_place"))
+    return (whole.join(broadcast_if_bounded(ends, SOURCE_BROADCAST_ROWS), F.col("_own").eqNullSafe(F.col("_source")))
+            .withColumn("_copies", copies).where("_copies > 0")
+            .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("doc.*"))

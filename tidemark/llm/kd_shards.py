@@ -1,19 +1,21 @@
 """Shards of near-equal bytes by splitting the corpus like a k-d tree.
 
-A node that must hold several shards is split along the metadata dimension in
-which its documents spread widest, at the point where the bytes on either
-side match the number of shards on either side (the weighted median for an
-even number).  Splitting ends when every node is one shard.
-
-Numbers count by their logarithm and other values by a hash, both scaled to
-0..1 and cut into bins.  Documents of the bin in which the split falls are
-divided by a hash of their text, so equal texts stay together; only a group
-of equal texts that alone would put the shards out of balance is divided.
+A node that must hold several shards is split along the dimension in which its
+documents spread widest, at the point where the bytes on either side match the
+number of shards on either side (the weighted median for an even number).
+Splitting ends when every node is one shard.
+
+Dimensions are numbers that follow from the text, such as its size and its bytes
+per character, so equal texts lie at one point.  Each is scaled to its own range
+in the corpus and cut into bins.  Documents of the bin in which a split falls
+are ordered by a hash of their text, and equal texts go to one side together;
+only a group that alone is larger than a shard is divided.
 All sums are taken by Spark over small groups; the driver sees one row per
 tree node.
 
-Defined results: null text has 0 bytes; a null in a dimension counts as 0;
-equal rows are placed separately; an empty table gives an empty result.
+Defined results: null text has 0 bytes; a null in a dimension counts as the
+smallest value; equal rows are placed separately within their group; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,20 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.tables import keep, number_copies, read_corpus, running_totals
+from tidemark.llm.tables import free_name, keep, number_copies, read_corpus, running_totals
 from tidemark.operators.joins import broadcast_if_bounded
 
 SHARDS = 8
-# Both follow from the text, so equal texts have equal coordinates.
-DIMENSIONS = ["size", "lang"]
+DIMENSIONS = ["log_size", "bytes_per_character"]
 BINS = 1024
 SLICES = 4096
-# A group of equal texts above this share of one shard's bytes may be divided.
-WHOLE_GROUP_SHARE = 0.02
 SPLIT_BROADCAST_ROWS = 1_000_000
 
 SPLIT = T.StructType([T.StructField(n, T.LongType()) for n in
-                      ("node", "shards", "left", "dim", "bin", "text_slice", "row_slice")])
+                      ("node", "shards", "left", "dim", "bin", "text_hash", "row_slice")])
 
 
 def _unit(hashed: Column) -> Column:
@@ -45,11 +44,11 @@ def _unit(hashed: Column) -> Column:
 
 
 def coordinates(df: DataFrame, dimensions: list[str]) -> Column:
-    """Each row's position in every dimension, as an array of values in 0..1."""
-    kinds = {f.name: f.dataType for f in df.schema.fields}
+    """Each row's position in every dimension, as an array of values in 0..1 over the range of ``df``."""
+    ends = df.agg(*[f(F.col(d).cast("double")) for d in dimensions for f in (F.min, F.max)]).first()
     return F.array(*[
-        F.coalesce(F.log2(F.greatest(F.col(d).cast("double"), F.lit(0.0)) + 1) / 64, F.lit(0.0))
-        if isinstance(kinds[d], T.NumericType) else _unit(F.xxhash64(F.col(d))) for d in dimensions])
+        F.coalesce((F.col(d).cast("double") - low) / (high - low), F.lit(0.0)) if low is not None and low < high
+        else F.lit(0.0) for d, low, high in zip(dimensions, ends[::2], ends[1::2])])
 
 
 def _crossing(rows: DataFrame, part: Column, goals: DataFrame) -> DataFrame:
@@ -92,16 +91,18 @@ def _split_nodes(rows: DataFrame, todo: list[tuple[int, int]], n_dims: int) -> l
 
     by_bin = _crossing(inside, F.col("bin"), nodes).collect()
     in_bin, goals = narrowed(inside, by_bin, F.col("bin"))
-    by_text = _crossing(in_bin, F.col("text_slice"), goals).collect()
-    in_text, goals = narrowed(in_bin, by_text, F.col("text_slice"))
+    by_slice = _crossing(in_bin, F.col("text_slice"), goals).collect()
+    in_slice, goals = narrowed(in_bin, by_slice, F.col("text_slice"))
+    by_text = _crossing(in_slice, F.col("text_hash"), goals).collect()
+    in_text, goals = narrowed(in_slice, by_text, F.col("text_hash"))
     by_row = {c["node"]: c for c in _crossing(in_text, F.col("row_slice"), goals).collect()}
     bins = {c["node"]: c["part"] for c in by_bin}
     for c in by_text:
         node = c["node"]
         _, dim, left, _, total = next(p for p in plan if p[0] == node)
-        if c["bytes"] > WHOLE_GROUP_SHARE * total / shards[node]:
+        if c["bytes"] > total / shards[node]:
             row_slice = by_row[node]["part"]
-        else:  # all of the slice goes to the side that it fits better
+        else:  # the whole group goes to the side that it fits better
             row_slice = SLICES if c["goal"] - c["before"] > c["bytes"] / 2 else 0
         found[node] = (node, shards[node], left, dim, bins[node], c["part"], row_slice)
     return list(found.values())
@@ -112,8 +113,8 @@ def place_in_tree(df: DataFrame, splits: DataFrame) -> DataFrame:
     joined = df.alias("r").join(
         broadcast_if_bounded(splits, SPLIT_BROADCAST_ROWS).alias("s"), F.col("r.node") == F.col("s.node"), "left")
     position = F.struct(F.floor(F.col("r.at")[F.col("s.dim").cast("int")] * (BINS - 1)).alias("a"),
-                        F.col("r.text_slice").alias("b"), F.col("r.row_slice").alias("c"))
-    cut = F.struct(F.col("s.bin").alias("a"), F.col("s.text_slice").alias("b"), F.col("s.row_slice").alias("c"))
+                        F.col("r.text_hash").alias("b"), F.col("r.row_slice").alias("c"))
+    cut = F.struct(F.col("s.bin").alias("a"), F.col("s.text_hash").alias("b"), F.col("s.row_slice").alias("c"))
     node = F.when(F.col("s.node").isNull() | (position < cut), F.col("r.node")).otherwise(
         F.col("r.node") + F.col("s.left"))
     return joined.select(*[F.col(f"r.{c}") for c in df.columns if c != "node"], node.alias("node"))
@@ -144,7 +145,9 @@ def kd_shards(rows: DataFrame, dimensions: list[str], shards: int | None = None,
 
 
 def _sized(text: Column) -> dict[str, Column]:
-    return {"size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1,
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+    return {"size": size, "log_size": F.log2(size), "bytes_per_character": F.octet_length(text) / F.greatest(
+                F.char_length(text), F.lit(1)),
             "text_crc32": F.crc32(F.coalesce(text, F.lit("")).cast("binary")),
             "text_hash": F.xxhash64(text)}
 
@@ -152,7 +155,7 @@ def _sized(text: Column) -> dict[str, Column]:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place of every document, for eight shards of near-equal bytes."""
     docs = (read_corpus(spark, tables_dir).withColumns(_sized(F.col("text")))
-            .select("doc_id", "lang", "source", "size", "text_crc32", "text_hash"))
+            .select("doc_id", "lang", "source", "size", "text_crc32", "text_hash", *DIMENSIONS))
     rows = keep(number_copies(docs).withColumn(
         "row_hash", F.xxhash64("doc_id", "text_hash", "source", "lang", "copy")), "sizes")
     placed = keep(kd_shards(rows, DIMENSIONS, SHARDS), "shards")
@@ -165,8 +168,6 @@ def shard_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     """``docs`` with the shard each document belongs to."""
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     whole = keep(whole.withColumns(_sized(F.col("doc.text"))).withColumns({
-        "lang": F.col("doc.lang"),
         "row_hash": F.xxhash64("doc.doc_id", "text_hash", F.monotonically_increasing_id())}), "corpus")
     placed = kd_shards(whole, DIMENSIONS, SHARDS)
-    taken = "shard" if "shard" not in docs.columns else "shard_"
-    return placed.select("doc.*", F.col("shard").alias(taken))
+    return placed.select("doc.*", F.col("shard").alias(free_name(docs, "shard")))
