@@ -40,19 +40,29 @@ def _bits(hashed: Column) -> list[Column]:
     return [F.shiftright(hashed, 15 * i).bitwiseAND(F.lit(BLOCK_BITS - 1)) for i in range(PROBES)]
 
 
+def bitmap_words(bitmap: Column) -> Column:
+    """A bitmap of bitmap_construct_agg as an array of whole numbers, whose bits ``is_set`` reads fast."""
+    def word(i: Column) -> Column:  # four bytes
+        return F.conv(F.hex(F.substring(bitmap, i * 4 + 1, F.lit(4))), 16, 10).cast("long")
+
+    words = F.transform(F.sequence(F.lit(0), F.lit(BLOCK_BITS // WORD_BITS - 1)), word)
+    return F.transform(words, lambda w: (w - F.when(w >= 2**31, F.lit(2**32)).otherwise(F.lit(0))).cast("int"))
+
+
+def is_set(words: Column, bit: Column) -> Column:
+    """Whether ``bit`` of ``bitmap_words`` is set: bytes are in order, and bits within them from the lowest."""
+    word = F.get(words, F.floor(bit / WORD_BITS).cast("int"))
+    place = 24 - F.floor(F.pmod(bit, F.lit(WORD_BITS)) / 8) * 8 + F.pmod(bit, F.lit(8))
+    return F.getbit(word, place.cast("int")) == 1
+
+
 def key_filter(keys: DataFrame, key: str, n_keys: int) -> DataFrame:
     """(_block, _words) of the non-NULL values of ``key``; ``n_keys`` sizes the filter and may be too high."""
     hashed = F.xxhash64(key)
-    bitmaps = (keys.where(F.col(key).isNotNull())
-               .select(_block(hashed, _blocks(n_keys)).alias("_block"), F.explode(F.array(*_bits(hashed))).alias("_bit"))
-               .groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bitmap")))
-
-    def word(i: Column) -> Column:  # four bytes of the bitmap as a whole number
-        return F.conv(F.hex(F.substring(F.col("_bitmap"), i * 4 + 1, F.lit(4))), 16, 10).cast("long")
-
-    words = F.transform(F.sequence(F.lit(0), F.lit(BLOCK_BITS // WORD_BITS - 1)), word)
-    signed = F.transform(words, lambda w: (w - F.when(w >= 2**31, F.lit(2**32)).otherwise(F.lit(0))).cast("int"))
-    return bitmaps.select("_block", signed.alias("_words"))
+    return (keys.where(F.col(key).isNotNull())
+            .select(_block(hashed, _blocks(n_keys)).alias("_block"), F.explode(F.array(*_bits(hashed))).alias("_bit"))
+            .groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+            .select("_block", bitmap_words(F.col("_bitmap")).alias("_words")))
 
 
 def split_by_filter(rows: DataFrame, key: str, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
@@ -65,12 +75,7 @@ def split_by_filter(rows: DataFrame, key: str, keys: DataFrame, n_keys: int) ->
     marked = (rows.withColumn("_at", _block(hashed, _blocks(n_keys)))
               .join(known, F.col("_at") == F.col("_block"), "left"))
 
-    def is_set(bit: Column) -> Column:  # bytes are in order, and bits within them from the lowest
-        word = F.get(F.col("_words"), F.floor(bit / WORD_BITS).cast("int"))
-        place = 24 - F.floor(F.pmod(bit, F.lit(WORD_BITS)) / 8) * 8 + F.pmod(bit, F.lit(8))
-        return F.getbit(word, place.cast("int")) == 1
-
     may_match = F.col(key).isNotNull() & F.col("_words").isNotNull()
     for bit in _bits(hashed):
-        may_match = may_match & is_set(bit)
+        may_match = may_match & is_set(F.col("_words"), bit)
     return (marked.where(may_match).select(*rows.columns), marked.where(~may_match).select(*rows.columns))
