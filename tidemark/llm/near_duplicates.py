@@ -37,6 +37,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import keep, read_corpus, send_code
+from tidemark.operators.joins import has_at_most
+from tidemark.operators.keyfilter import BLOCK_BITS, MOST_BLOCKS, bitmap_words, is_set
 
 send_code(__name__)
 
@@ -297,9 +299,17 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every component: that with the smallest id, and of repeated ones the first."""
-    whole = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text", "doc_id",
+    whole = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                              F.monotonically_increasing_id().alias("row")), "corpus")
-    labelled = keep(near_duplicate_components(whole, ["doc_id", "row"]), "components")
+    labelled = keep(near_duplicate_components(whole.select("row", "doc.doc_id", "doc.text"), ["doc_id", "row"]), "components")
     stay = (labelled.groupBy(F.coalesce("component", F.col("row").cast("string").cast("binary")).alias("group"))
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best")).select("best.row"))
+    # Rows that stay as bitmaps, a bit a row, so that whole documents need not be shuffled.
+    stay = keep(stay, "stay")
+    block, bit = F.floor(F.col("row") / BLOCK_BITS).cast("long"), F.pmod("row", F.lit(BLOCK_BITS))
+    marks = keep(stay.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+                 .select("block", bitmap_words(F.col("bits")).alias("bits")), "marks")
+    if has_at_most(marks, MOST_BLOCKS):
+        return (whole.withColumn("block", block).join(F.broadcast(marks), "block")
+                .where(is_set(F.col("bits"), bit)).select("doc.*"))
     return whole.join(stay, "row", "left_semi").select("doc.*")
