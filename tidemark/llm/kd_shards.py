@@ -130,16 +130,20 @@ def kd_shards(rows: DataFrame, dimensions: list[str], shards: int | None = None,
     if shards is None:
         total = rows.agg(F.sum("size")).first()[0] or 0
         shards = max(1, math.ceil(total / target_bytes))
-    placed = rows.withColumns({
+    start = rows.withColumns({
         "at": coordinates(rows, dimensions), "node": F.lit(0).cast("long"),
         "text_slice": F.floor(_unit(F.col("text_hash")) * (SLICES - 1)),
         "row_slice": F.floor(_unit(F.col("row_hash")) * (SLICES - 1))})
-    todo = [(0, shards)]
+    # The tree is built on narrow rows, written once a level; all of each row is read only to place it.
+    narrow = start.select("size", "at", "node", "text_hash", "text_slice", "row_slice")
+    placed, todo = start, [(0, shards)]
     while any(n > 1 for _, n in todo):
-        splits = _split_nodes(placed, todo, len(dimensions))
+        narrow = keep(narrow, "nodes")
+        splits = _split_nodes(narrow, todo, len(dimensions))
         if not splits:
             break
-        placed = place_in_tree(placed, rows.sparkSession.createDataFrame(splits, SPLIT))
+        level = rows.sparkSession.createDataFrame(splits, SPLIT)
+        narrow, placed = place_in_tree(narrow, level), place_in_tree(placed, level)
         todo = [part for node, n, left, *_ in splits for part in ((node, left), (node + left, n - left))]
     return placed.withColumn("shard", F.col("node").cast("int")).drop("at", "node", "text_slice", "row_slice")
 
