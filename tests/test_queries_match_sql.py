@@ -5,6 +5,8 @@ import pytest
 from tests.helpers import assert_same_rows, duck
 from tidemark.plans import (
     building_blocks as bb,
+    completeness,
+    corrections,
     employee_export as ee,
     feed_checks as fc,
     job_requests as jr,
@@ -95,6 +97,9 @@ CASES = [
     (rr.order_key_date_moves, rr.ORDER_KEY_DATE_MOVES_SQL),
     (fc.feed_channel_audit, fc.FEED_CHANNEL_AUDIT_SQL),
     (fc.history_state_audit, fc.HISTORY_STATE_AUDIT_SQL),
+    (corrections.catch_up_load, corrections.CAUGHT_UP_HISTORY_SQL),
+    (corrections.withdraw_bad_load, corrections.WITHDRAWN_HISTORY_SQL),
+    (completeness.order_date_completeness, completeness.COMPLETENESS_SQL),
 ]
 
 

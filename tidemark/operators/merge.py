@@ -36,10 +36,10 @@ def delta_keys(delta: DataFrame, key: str = "order_key") -> DataFrame:
     return delta.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def upsert(history: DataFrame, delta: DataFrame, key: str = "order_key",
-           broadcast_keys: bool | None = None,
-           max_broadcast_rows: int = KEY_BROADCAST_ROWS, delta_rows: int | None = None) -> DataFrame:
-    """Delta rows plus the history rows whose key is NULL or absent from the delta.
+def without_keys(history: DataFrame, delta: DataFrame, key: str = "order_key",
+                 broadcast_keys: bool | None = None,
+                 max_broadcast_rows: int = KEY_BROADCAST_ROWS, delta_rows: int | None = None) -> DataFrame:
+    """History rows whose key is NULL or absent from the delta.
 
     When the delta is small enough its keys are broadcast as they are (a
     hash relation absorbs repeats, so no shuffle is spent on de-duplicating
@@ -51,11 +51,17 @@ def upsert(history: DataFrame, delta: DataFrame, key: str = "order_key",
         broadcast_keys = has_at_most(delta, max_broadcast_rows)
     if broadcast_keys:
         keys = F.broadcast(delta.select(key).where(F.col(key).isNotNull()))
-        kept = history.join(keys, key, "left_anti")
-    else:
-        to_join, unmatched = _matchable(history, delta, key, delta_rows)
-        kept = to_join.join(delta_keys(delta, key), key, "left_anti")
-        kept = kept if unmatched is None else unmatched.unionByName(kept)
+        return history.join(keys, key, "left_anti").select(*history.columns)
+    to_join, unmatched = _matchable(history, delta, key, delta_rows)
+    kept = to_join.join(delta_keys(delta, key), key, "left_anti").select(*history.columns)
+    return kept if unmatched is None else unmatched.unionByName(kept)
+
+
+def upsert(history: DataFrame, delta: DataFrame, key: str = "order_key",
+           broadcast_keys: bool | None = None,
+           max_broadcast_rows: int = KEY_BROADCAST_ROWS, delta_rows: int | None = None) -> DataFrame:
+    """Delta rows plus the history rows that :func:`without_keys` leaves."""
+    kept = without_keys(history, delta, key, broadcast_keys, max_broadcast_rows, delta_rows)
     return delta.select(*history.columns).unionByName(kept)
 
 
