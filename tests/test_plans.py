@@ -10,6 +10,7 @@ import pyarrow.orc as orc
 from tidemark.plans import employee_export as ee
 from tidemark.plans import feed_checks as fc
 from tidemark.plans import order_refresh as orf
+from tidemark.sinks.orc import write_partitioned_orc
 
 
 def plan(df) -> str:
@@ -83,3 +84,21 @@ def test_day_partitioned_feed_prunes_directories(spark, data_root, tmp_path):
     assert "PartitionFilters: [isnotnull(load_date" in plan(pruned)
     assert sorted(map(tuple, pruned.collect()), key=str) == \
         sorted(map(tuple, enriched_delta(feed, region, cutoff).collect()), key=str)
+
+
+def rows_scanned(df) -> int:
+    """Rows that the scan of a query without a shuffle handed on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_search_by_key_skips_most_of_a_sorted_file(spark, tmp_path):
+    # Keys arrive in mixed order; every second one is missing.
+    rows = spark.range(100_000).selectExpr("id * 7919 % 100000 * 2 AS k", "'2025-12-01' AS day")
+    sorted_path = write_partitioned_orc(rows, str(tmp_path / "sorted"), "day", key="k")
+    plain_path = write_partitioned_orc(rows, str(tmp_path / "plain"), "day")
+    assert rows_scanned(spark.read.orc(plain_path).where("k = 5000")) == 100_000
+    found = spark.read.orc(sorted_path).where("k = 5000")
+    assert 0 < rows_scanned(found) <= 20_000 and found.count() == 1
+    # Lies between the keys of a stretch, so only the Bloom filter can rule it out.
+    assert rows_scanned(spark.read.orc(sorted_path).where("k = 5001")) <= 10_000

@@ -36,10 +36,10 @@ RUN_DATE = dt.date(2025, 12, 26)
 
 
 def sink_orc_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Employees' name, dept, state written as zlib ORC by state and read back."""
+    """Employees' name, dept, state written as zlib ORC by state, sorted for searches by name, and read back."""
     path = fresh_work_dir(spark, "orc-by-state")
     write_partitioned_orc(read_table(spark, base_dir, "employees").select("name", "dept", "state"),
-                          path, "state", mode="errorifexists")
+                          path, "state", mode="errorifexists", key="name")
     return read_orc(spark, path, T.StructType([T.StructField(c, T.StringType())
                                                for c in ["name", "dept", "state"]]))
 

@@ -57,7 +57,7 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 
 def _write(history: DataFrame, loaded: DataFrame, folder: str) -> None:
     # The loaded orders come last: without them, a run that failed starts again from the same rows.
-    write_partitioned_orc(history, join_path(folder, HISTORY), "order_date", mode="errorifexists")
+    write_partitioned_orc(history, join_path(folder, HISTORY), "order_date", mode="errorifexists", key="order_key")
     (loaded.select(*LOADED_COLUMNS).write.mode("errorifexists").option("compression", ORC_COMPRESSION)
      .orc(join_path(folder, LOADED)))
 

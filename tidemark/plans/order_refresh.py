@@ -136,7 +136,7 @@ def refresh(inputs: OrderInputs, prefix: str, run_date: dt.date,
     merged = merge_delta(history, delta, delta_rows, merge)
     mode = "overwrite" if merge == "upsert" else "append"
     path = publish_snapshot(merged, prefix, run_date, mode=mode, inputs=[inputs.history_path], carry_from=carry_from,
-                            rewritten={day and day.isoformat() for day in days})
+                            rewritten={day and day.isoformat() for day in days}, key="order_key")
     return RefreshRun(cutoff=cutoff, path=path, delta_rows=delta_rows)
 
 
@@ -294,7 +294,7 @@ def standing_history(spark: SparkSession, base_dir: str, path: str | None = None
     """The order history kept as one table, after this week's delta changed the days that it affects."""
     inputs = load_order_inputs(spark, base_dir)
     path = write_partitioned_orc(inputs.history, path or join_path(fresh_work_dir(spark, "warehouse"), "orders_flat"),
-                                 "order_date", mode="errorifexists")
+                                 "order_date", mode="errorifexists", key="order_key")
     upsert_in_place(spark, path, enriched_delta(inputs.feed, inputs.region_map, run_cutoff(inputs)))
     return read_snapshot(spark, path)
 
@@ -451,9 +451,9 @@ def upsert_in_place(spark: SparkSession, history_path: str, delta: DataFrame) ->
     affected = history.join(broadcast_if_bounded(dates, KEY_BROADCAST_ROWS), history["order_date"].eqNullSafe(dates["order_date"]),
                             "left_semi")
     rewrite = stage_table(merge_delta(affected, delta, n, "upsert"), "rewrite")
-    (rewrite.hint("rebalance", "order_date").write.mode("overwrite")
+    (rewrite.hint("rebalance", "order_date").sortWithinPartitions("order_date", "order_key").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
-     .option("compression", "zlib").orc(history_path))
+     .option("orc.bloom.filter.columns", "order_key").option("compression", "zlib").orc(history_path))
     # Days that lost all their rows are not part of the rewrite; replace them by nothing.
     emptied = dates.join(rewrite.select("order_date").distinct(),
                          dates["order_date"].eqNullSafe(rewrite["order_date"]), "left_anti")

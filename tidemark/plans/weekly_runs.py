@@ -136,7 +136,7 @@ def history_rebuild(spark: SparkSession, base_dir: str, out_dir: str | None = No
     current = loaded.join(newest, ["order_key", "load_ts"], "left_semi").select(*HISTORY_COLUMNS).distinct()
     archive = read_table(spark, base_dir, "orders_flat").join(newest, "order_key", "left_anti")
     path = write_partitioned_orc(current.unionByName(archive), out_dir or fresh_work_dir(spark, "history"),
-                                 "order_date", mode="errorifexists")
+                                 "order_date", mode="errorifexists", key="order_key")
     return read_snapshot(spark, path)
 
 

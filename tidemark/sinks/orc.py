@@ -25,17 +25,23 @@ ORC_COMPRESSION = "zlib"
 
 def write_partitioned_orc(df: DataFrame, path: str, partition_by: str | list[str],
                           mode: str = "append", compression: str = ORC_COMPRESSION,
-                          rebalance: bool = True) -> str:
+                          rebalance: bool = True, key: str | None = None) -> str:
     """Write ``df`` as ORC with one directory per partition value.
 
     ``mode="append"`` keeps existing files (writing twice doubles the rows);
     ``mode="overwrite"`` replaces ``path`` and nothing else.  Empty strings
     and NULLs share one partition directory and both read back as NULL.
+
+    Rows are sorted by ``key`` within each file, which also gets a Bloom filter of
+    it, so that a search for some keys skips most of a file.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     out = df.hint("rebalance", *cols) if rebalance else df
-    (out.write.mode(mode).partitionBy(*cols)
-        .option("compression", compression).orc(path))
+    options = {"compression": compression}
+    if key:
+        out = out.sortWithinPartitions(*cols, key)
+        options["orc.bloom.filter.columns"] = key
+    out.write.mode(mode).partitionBy(*cols).options(**options).orc(path)
     return path
 
 
@@ -60,7 +66,7 @@ def check_not_input(path: str, inputs: list[str | None]) -> None:
 def publish_snapshot(df: DataFrame, prefix: str, run_date: dt.date,
                      partition_by: str = "order_date", mode: str = "overwrite",
                      inputs: list[str | None] | None = None, carry_from: str | None = None,
-                     rewritten: set[str | None] = frozenset()) -> str:
+                     rewritten: set[str | None] = frozenset(), key: str | None = None) -> str:
     """Write a dated snapshot to ``prefix`` + run date (yyyy-MM-dd).
 
     With the default overwrite, a rerun for the same run date replaces that
@@ -71,14 +77,15 @@ def publish_snapshot(df: DataFrame, prefix: str, run_date: dt.date,
 
     ``carry_from`` names an earlier snapshot whose partitions go into this one
     as they are, but for the values ``rewritten``, which ``df`` must hold in full.
+    ``key`` is the column that rows are looked up by, as in :func:`write_partitioned_orc`.
     """
     path = snapshot_dir_name(prefix, run_date)
     check_not_input(path, inputs or [])
     if mode != "overwrite":
-        return write_partitioned_orc(df, path, partition_by, mode=mode)
+        return write_partitioned_orc(df, path, partition_by, mode=mode, key=key)
     spark = df.sparkSession
     new = beside(spark, path, "new")
-    write_partitioned_orc(df, new, partition_by, mode="errorifexists")
+    write_partitioned_orc(df, new, partition_by, mode="errorifexists", key=key)
     if carry_from:
         carry_partitions(spark, carry_from, new, partition_by, rewritten)
     swap_in(spark, new, path)
