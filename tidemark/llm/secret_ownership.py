@@ -33,6 +33,9 @@ KINDS = {
 ALWAYS = ["assign", "access", "hex"]
 MAX_LIVE_OWNERS = 1
 
+# Matches whose places are added up together; a longer text is worked off in several such steps.
+STEP_MATCHES = 128
+
 _SPAN = "struct<start:int,kind:int,stop:int,hash:binary>"
 
 
@@ -40,7 +43,9 @@ def _spans(body: Column, number: int, pattern: str, secret: str, shortest: int)
     """Matches of ``pattern`` from left to right with their places in code points.
 
     The text between matches comes from a split by the same pattern; adding
-    up lengths gives the places.
+    up lengths gives the places.  Appending to an array copies it, so spans are
+    gathered in short arrays that are joined at the end: the time stays in
+    proportion to the number of matches.
     """
     none = F.array().cast(f"array<{_SPAN}>")
 
@@ -57,7 +62,15 @@ def _spans(body: Column, number: int, pattern: str, secret: str, shortest: int)
             return F.struct(stop.alias("at"), F.when(
                 F.length(value) >= shortest, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
-        return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda acc: acc["spans"])
+        def add_step(acc: Column, step: Column) -> Column:
+            placed_step = F.aggregate(step, F.struct(acc["at"].alias("at"), none.alias("spans")), add)
+            return once(placed_step, lambda p: F.struct(
+                p["at"].alias("at"), F.concat(acc["parts"], F.array(p["spans"])).alias("parts")))
+
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("parts"))
+        return once(steps, lambda s: F.aggregate(
+            F.transform(F.sequence(F.lit(1), F.size(s), F.lit(STEP_MATCHES)), lambda i: F.slice(s, i, STEP_MATCHES)),
+            first, add_step, lambda acc: F.flatten(acc["parts"])))
 
     return once(F.regexp_extract_all(body, F.lit(pattern), F.lit(0)),
                 lambda m: F.when(F.size(m) == 0, none).otherwise(placed(m)))
