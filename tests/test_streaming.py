@@ -5,6 +5,7 @@ The feed rows are made up for the test; each list below becomes one file.
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,3 +176,31 @@ def test_a_backlog_takes_several_batches_and_survives_a_stop_between_them(setup,
     feed = spark.createDataFrame([r for f in FILES for r in f], ORDER_FEED)
     expected = enriched_delta(feed, region, CUTOFF)
     assert Counter(read_orc(spark, sink, ORDERS_FLAT).collect()) == Counter(expected.collect())
+
+
+def test_merged_history_is_written_once_per_last_batch(spark, tmp_path):
+    day = dt.date(2025, 12, 1)
+    source, state, checkpoint, merged = [str(tmp_path / n) for n in ("feed", "latest", "checkpoint", "merged")]
+    regions = spark.createDataFrame([(1, "CA")], "r_code long, state string")
+    history = spark.createDataFrame([(1, 1, 1.0, "CA", day), (9, 9, 1.0, "CA", day)], ORDERS_FLAT)
+    assert fs.merge_latest(history, state, checkpoint, merged) is None
+
+    def arrive(key, qty, hour):
+        row = (key, qty, 1.0, 1, day, dt.datetime(2025, 12, 2, hour), "web", None)
+        spark.createDataFrame([row], ORDER_FEED).write.mode("append").parquet(source)
+        return run()
+
+    def run():
+        fs.upsert_latest_stream(fs.read_feed_stream(spark, source), regions, None, state, checkpoint)
+        return fs.merge_latest(history, state, checkpoint, merged)
+
+    def written(path):
+        return sorted((r.order_key, r.qty) for r in spark.read.schema(ORDERS_FLAT).orc(path).collect())
+
+    first = arrive(1, 5, 5)
+    files = sorted(p.name for p in Path(first).rglob("*.orc"))
+    assert run() == first and sorted(p.name for p in Path(first).rglob("*.orc")) == files
+    second = arrive(1, 4, 4)  # an older version, late
+    third = arrive(2, 2, 6)
+    assert len({first, second, third}) == 3
+    assert [written(p) for p in (first, second, third)] == [[(1, 5), (9, 9)]] * 2 + [[(1, 5), (2, 2), (9, 9)]]

@@ -19,6 +19,12 @@ def _open(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or directory at ``path``."""
+    p, files = _open(spark, path)
+    return files.exists(p)
+
+
 def beside(spark: SparkSession, path: str, label: str) -> str:
     """A new hidden name next to ``path``; readers that list the parent folder skip it."""
     p, _ = _open(spark, path.rstrip("/"))

@@ -31,7 +31,8 @@ from tidemark.operators.watermark import after_cutoff, resolve_cutoff
 from tidemark.plans.feed_checks import QUARANTINE_SCHEMA, classify_feed
 from tidemark.plans.order_refresh import REFRESH_CTES_SQL as _CTES
 from tidemark.session import fresh_work_dir, join_path
-from tidemark.sinks.orc import ORC_COMPRESSION, read_orc
+from tidemark.sinks.orc import ORC_COMPRESSION, read_orc, write_partitioned_orc
+from tidemark.sinks.snapshots import beside, exists, swap_in
 from tidemark.sources.tables import HISTORY_COLUMNS, ORDER_FEED, ORDERS_FLAT, read_table, table_path
 
 # Input of one micro-batch: a backlog is worked off in several.
@@ -203,6 +204,26 @@ def last_version(spark: SparkSession, checkpoint: str) -> int | None:
     return max(ids) if ids else None
 
 
+def merge_latest(history: DataFrame, state_path: str, checkpoint: str, history_path: str) -> str | None:
+    """Write history with all batches so far merged in; returns the written table's directory.
+
+    There is one table per last committed batch, which appears only when it is
+    complete.  A run that brought no batch writes nothing, and one that failed
+    here starts again from the same rows.  None before the first batch.
+    """
+    spark = history.sparkSession
+    version = last_version(spark, checkpoint)
+    if version is None:
+        return None
+    path = _batch_dir(history_path, version)
+    if not exists(spark, path):
+        latest = read_orc(spark, _batch_dir(state_path, version), LATEST_SCHEMA).select(*HISTORY_COLUMNS)
+        new = beside(spark, path, "new")
+        write_partitioned_orc(upsert(history, latest), new, "order_date", mode="errorifexists", key="order_key")
+        swap_in(spark, new, path)
+    return path
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -268,18 +289,18 @@ def stream_state_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the feed into a latest-version upsert of history; return the merged history."""
+    """Stream the feed into a latest-version upsert of history; return the merged history as written."""
     work, cutoff, region_map = _setup(spark, base_dir, "stream-upsert")
-    state, ck = join_path(work, "latest"), join_path(work, "checkpoint")
-    _twice(lambda: upsert_latest_stream(
-        feed_table_stream(spark, base_dir),
-        region_map, cutoff, state, ck))
+    state, ck, merged = [join_path(work, name) for name in ("latest", "checkpoint", "orders_flat")]
     history = read_table(spark, base_dir, "orders_flat")
-    version = last_version(spark, ck)
-    if version is None:
-        return history
-    latest = read_orc(spark, _batch_dir(state, version), LATEST_SCHEMA).select(*HISTORY_COLUMNS)
-    return upsert(history, latest)
+
+    def run() -> None:
+        upsert_latest_stream(feed_table_stream(spark, base_dir), region_map, cutoff, state, ck)
+        merge_latest(history, state, ck, merged)
+
+    _twice(run)
+    written = merge_latest(history, state, ck, merged)
+    return history if written is None else read_orc(spark, written, ORDERS_FLAT)
 
 
 # ------------------------------------ expected results as SQL (DuckDB)
