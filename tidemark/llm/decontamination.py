@@ -15,8 +15,11 @@ weak-AND test on block maxima).
 A retrieved item counts as leaked when enough of its three-word sequences
 occur in the passage.  An item of one or two words is a single sequence.
 
-The benchmark is indexed in blocks of bounded size, each searched in a pass of
-its own; word frequencies are those of the whole benchmark.
+Tasks build the index in parts of bounded size, each a file that executors fetch
+for themselves.  A task holds one part at a time and searches many documents with
+it before the next.  Word frequencies are those of the whole benchmark.  Executors
+that join later fetch the files too, so they stay in the work folder for as long
+as the session lasts.
 
 Defined results: null or empty documents and items match nothing; repeated
 documents are reported each, repeated items once per item id; items without an
@@ -26,17 +29,21 @@ id are reported each, with a null id; empty tables give an empty result.
 from __future__ import annotations
 
 import math
+import os
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import keep, read_corpus, send_code
+from tidemark.session import fresh_work_dir
 
 send_code(__name__)
 
@@ -47,8 +54,12 @@ SEQUENCE_WORDS = 3
 BLOCK_ITEMS = 2
 # Words in a larger share of the blocks are common.
 COMMON_SHARE = 0.08
-# Characters of benchmark text in one block of the index.
-BLOCK_CHARACTERS = 20_000_000
+# Characters of benchmark text in one part of the index.
+PART_CHARACTERS = 4_000_000
+# Bytes of documents searched with one part before the next is loaded.
+SEARCHED_BYTES = 32_000_000
+# Words of a long document looked up at once.
+STRETCH_WORDS = 50_000
 
 WORD = re.compile(r"\w+")
 FOUND = "item_id long, score double, overlap double, first_word long"
@@ -75,7 +86,7 @@ class BenchmarkIndex:
             self.stride = max(self.stride, len(words))
             weights = {}
             for word, n in Counter(words).items():
-                rarity = math.log(1 + (n_items - holders[word] + 0.5) / (holders[word] + 0.5))
+                rarity = math.log(1 + (n_items - holders.get(word, 1) + 0.5) / (holders.get(word, 1) + 0.5))
                 weights[self.terms.setdefault(word, len(self.terms) + 1)] = (
                     rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean_length)))
             whole = sum(weights.values())
@@ -115,6 +126,15 @@ class BenchmarkIndex:
         pairs = set(zip((found // n).tolist(), (found % n).tolist()))
         return sorted(pairs | {(p, b) for b in self.always.tolist() for p in range(n_passages)})
 
+    def _hopeful_in_stretches(self, terms: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``hopeful_blocks`` of a whole document, whose memory does not grow with its length."""
+        n_passages, step = -(-len(terms) // self.stride), max(1, STRETCH_WORDS // self.stride)
+        for first in range(0, n_passages, step):
+            # The last passage reaches into the next stretch.
+            own = terms[first * self.stride:(first + step + 1) * self.stride]
+            for passage, block in self.hopeful_blocks(own, min(step, n_passages - first)):
+                yield first + passage, block
+
     def leaks(self, text: str | None) -> list[tuple[int | None, float, float, int]]:
         """Per leaked item its best passage: (item id, score, overlap, first word)."""
         words = WORD.findall((text or "").lower())
@@ -123,7 +143,7 @@ class BenchmarkIndex:
         known = self.terms.get
         terms = np.fromiter((known(w, 0) for w in words), np.int64, len(words))
         best: dict[tuple, tuple] = {}
-        for passage, block in self.hopeful_blocks(terms, -(-len(words) // self.stride)):
+        for passage, block in self._hopeful_in_stretches(terms):
             start, end = passage * self.stride, (passage + 2) * self.stride
             query = set(terms[start:end].tolist())
             for number in range(block * BLOCK_ITEMS, min(len(self.ids), (block + 1) * BLOCK_ITEMS)):
@@ -139,47 +159,75 @@ class BenchmarkIndex:
         return list(best.values())
 
 
-def build_indexes(benchmark: DataFrame) -> list[BenchmarkIndex]:
-    """Indexes of all items (item_id, text), each over a block of about BLOCK_CHARACTERS."""
-    items = keep(benchmark.where("text IS NOT NULL").select("item_id", "text").distinct(),
-                 "items")
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("(?U)\\w+"), F.lit(0))))
-    n_items, characters, words = items.agg(
-        F.count("*"), F.sum(F.length("text")),
-        F.sum(F.size(F.regexp_extract_all(F.lower("text"), F.lit("(?U)\\w+"), F.lit(0))))).first()
-    blocks = max(1, -(-(characters or 0) // BLOCK_CHARACTERS))
-    place = F.when(F.col("item_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("item_id"))
-    placed = items.withColumn("block", F.pmod(place, F.lit(blocks)))
-    holders = keep(items.select(word.alias("word")).groupBy("word").count(), "holders")
-    indexes = []
-    for block in range(blocks):
-        own = placed.where(F.col("block") == block)
-        texts = [tuple(r) for r in own.select("item_id", "text").collect()]
-        counts = holders.join(own.select(word.alias("word")).distinct(), "word", "left_semi").collect()
-        known = Counter(dict(map(tuple, counts)))
-        for _, text in texts:  # words that the two languages' lower-casing or patterns see differently
-            for w in set(WORD.findall(text.lower())):
-                known[w] = max(known[w], 1)
-        indexes.append(BenchmarkIndex(texts, known, n_items, max(1.0, (words or 0) / max(1, n_items))))
-    return indexes
+def build_index(benchmark: DataFrame) -> list[str]:
+    """Index all items (item_id, text); returns the names of the parts' files on the executors."""
+    spark = benchmark.sparkSession
+    items = keep(benchmark.where("text IS NOT NULL").select("item_id", "text").distinct(), "items")
+    words = F.regexp_extract_all(F.lower("text"), F.lit("(?U)\\w+"), F.lit(0))
+    n_items, characters, n_words = items.agg(F.count("*"), F.sum(F.length("text")), F.sum(F.size(words))).first()
+    parts = max(1, -(-(characters or 0) // PART_CHARACTERS))
+    placed = items.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)))
+    held = placed.select(F.col("part").alias("holding_part"), F.explode(F.array_distinct(words)).alias("word"))
+    holders = held.distinct().join(held.groupBy("word").count(), "word")
+
+    def build(own: pa.Table, known: pa.Table) -> pa.Table:
+        index = BenchmarkIndex([*zip(own["item_id"].to_pylist(), own["text"].to_pylist())],
+                               dict(zip(known["word"].to_pylist(), known["count"].to_pylist())),
+                               n_items, max(1.0, n_words / n_items))
+        return pa.table({"index": pa.array([cloudpickle.dumps(index)], pa.binary())})
+
+    path = fresh_work_dir(spark, "benchmark-index")
+    (placed.groupBy("part").cogroup(holders.groupBy("holding_part")).applyInArrow(build, "index binary")
+     .write.option("maxRecordsPerFile", 1).parquet(path))
+    files = [f for f, in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()]
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return sorted(map(os.path.basename, files))
+
+
+def search_index(batches: Iterator[pa.RecordBatch], parts: list[str]) -> Iterator[tuple[pa.RecordBatch, list[list[tuple]]]]:
+    """Every batch with the leaks in each of its texts."""
+    parts, loaded, index = list(parts), None, None
+
+    def search(held: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[tuple]]]]:
+        nonlocal loaded, index
+        best: list[list[dict]] = [[{} for _ in range(len(batch))] for batch in held]
+        for part in parts:
+            if part != loaded:
+                index = None  # frees the part before
+                loaded, index = part, pickle.loads(pq.read_table(SparkFiles.get(part))["index"][0].as_py())
+            for batch, found in zip(held, best):
+                for text, own in zip(batch.column(batch.schema.get_field_index("text")), found):
+                    for leak in index.leaks(text.as_py()):
+                        item = (part, len(own)) if leak[0] is None else leak[0]
+                        own[item] = max(leak, own.get(item, leak), key=lambda h: (h[2], -h[3]))
+        parts.reverse()  # the next search begins with the part at hand
+        for batch, found in zip(held, best):
+            yield batch, [list(own.values()) for own in found]
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SEARCHED_BYTES:
+            yield from search(held)
+            held, size = [], 0
+    yield from search(held)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text) and benchmark item that leaked into it."""
-    def search(index: BenchmarkIndex) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = [(doc_id, *leak) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                        for leak in index.leaks(text.as_py())]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int64(), *[pa.float64()] * 2,
-                                                                     pa.int64()])],
-                        ["doc_id", "item_id", "score", "overlap", "first_word"])
+    parts = build_index(benchmark)
+    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
+                        ("overlap", pa.float64()), ("first_word", pa.int64())])
 
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, " + FOUND)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, leaks in search_index(batches, parts):
+            rows = [(doc_id, *leak) for doc_id, own in zip(batch.column("doc_id").to_pylist(), leaks) for leak in own]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return reduce(DataFrame.unionByName, map(search, build_indexes(benchmark)))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, " + FOUND)
 
 
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,11 +237,10 @@ def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in which no benchmark item was found."""
-    for index in build_indexes(read_corpus(spark, tables_dir, "benchmark")):
-        def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                text = batch.column(batch.schema.get_field_index("text"))
-                yield batch.filter(pa.array([not index.leaks(t.as_py()) for t in text], pa.bool_()))
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+    parts = build_index(read_corpus(spark, tables_dir, "benchmark"))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, leaks in search_index(batches, parts):
+            yield batch.filter(pa.array([not own for own in leaks], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
