@@ -141,9 +141,8 @@ def _aligned_directly(texts, folder):
 
 
 def test_alignment_equals_a_search_of_all_token_pairs(spark, monkeypatch):
-    monkeypatch.setattr(token_alignment, "LINKS_IN_A_RUN", 150)
+    monkeypatch.setattr(token_alignment, "WORDS_IN_A_RUN", 50)
     monkeypatch.setattr(token_alignment, "RUNS_AT_ONCE", 3)  # several merges on top of each other
-    monkeypatch.setattr(token_alignment, "REMEMBERED_CHARACTERS", 60)
     rng = random.Random(2)
     parts = ["the", "naïve", "don't", "x=1;", "日本語", "😀", "\n\n", "  ", "\tTab", "<s>", "<|endoftext|>", "encyclopaedia", "…"]
     texts = [" ".join(rng.choice(parts) for _ in range(rng.randint(1, 40))) for _ in range(60)]

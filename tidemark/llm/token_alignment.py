@@ -7,9 +7,9 @@ cut the tokens into groups; tokens whose bytes overlap are linked.
 How often each pair of ids is linked in the whole corpus is counted outside
 memory:
 
-1. Tasks collect links with their documents.  Each time LINKS_IN_A_RUN have
-   come together, they are sorted by B id, then A id, cut by B id into RADIX
-   parts and written as zstd-compressed runs.
+1. Tasks collect documents.  Each time WORDS_IN_A_RUN have come together, their
+   links are sorted by B id, then A id, cut by B id into RADIX parts and written
+   as zstd-compressed runs.
 2. For each part, runs are merged by a heap, at most RUNS_AT_ONCE at a time and
    in several steps if there are more.  A merge sees equal pairs together and so
    counts them, and all pairs of a B id together and so finds its highest count.
@@ -20,7 +20,7 @@ No step holds more than a bounded number of runs, so a pair found in every
 document is no burden to a single task.
 
 Neither tokenizer joins characters across the single space before a word, so
-words are aligned on their own and remembered.
+each distinct word of a run is encoded and aligned once.
 
 Defined results: null and empty texts have no tokens, nor have texts of which a
 tokenizer does not give back every byte; repeated rows count each on their own;
@@ -34,10 +34,11 @@ import heapq
 import json
 import os
 import re
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, compress, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,12 +52,11 @@ send_code(__name__)
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 RADIX = 16
-LINKS_IN_A_RUN = 2_000_000
+WORDS_IN_A_RUN = 1_500_000
 RUNS_AT_ONCE = 64
-REMEMBERED_CHARACTERS = 4_000_000
 # Pieces of text that merges of the byte-level encoding never cross.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+WORD_START = re.compile(r" (?<=\S )(?=\S)")
 
 # Rows of either documents or runs.
 _ALIGNED = pa.schema([
@@ -84,8 +84,17 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
+class AlignedWords(NamedTuple):
+    """Whether B gives each word's bytes back; its A tokens, B tokens, groups and links; groups as text; all links."""
+
+    whole: np.ndarray
+    sizes: np.ndarray
+    groups: list[str]
+    links: np.ndarray  # B id * 2**32 + A id
+
+
 class WordAligner:
-    """Remembers words (with the space before them): their groups as text, links and counts; None if bytes are lost."""
+    """Aligns the tokens of many words, each with the space before it, at once."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -97,51 +106,60 @@ class WordAligner:
         # Ids follow the order of merges, and every byte has one, so no text loses any.
         self.encode_a = Encoding("byte-level", pat_str=PRETOKENS, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
         self.encode_b = SentencePieceProcessor(model_proto=pieces)
-        self.a_sizes = {i: len(t) for t, i in tokens.items()}
+        self.a_sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.a_sizes[list(tokens.values())] = list(map(len, tokens))
         self.b_bytes = [piece_bytes(self.encode_b.id_to_piece(i)) for i in range(self.encode_b.get_piece_size())]
-        self.codes: dict[int, int] = {}  # pairs of ids as B id * 2**32 + A id, numbered as they come
-        self.words: dict[str, tuple[str, bytes, bytes] | None] = {}
-        self.room = REMEMBERED_CHARACTERS
-
-    def align_text(self, text: str) -> list[tuple[str, bytes, bytes] | None]:
-        words = WORD_START.split(text)
-        new = list(set(words).difference(self.words))
-        if self.room < 0:
-            self.words.clear()
-            self.room, new = REMEMBERED_CHARACTERS, list(set(words))
-        for word, b in zip(new, self.encode_b.encode(new, num_threads=1)):
-            self.room -= len(word)
-            self.words[word] = self.align(" " + word, b)
-        return [*map(self.words.__getitem__, words)]
-
-    def align(self, word: str, b: list[int]) -> tuple[str, bytes, bytes] | None:
-        b_bytes = [self.b_bytes[i] for i in b]
-        if b"".join(b_bytes) != word.encode():
-            return None
-        a = self.encode_a(word)
-        codes, a_sizes = self.codes, self.a_sizes
-        groups, numbers = [], []
-        i = j = i_from = j_from = 0  # places in a and b, and where the group began
-        x, y = a_sizes[a[0]], len(b_bytes[0])  # where these tokens end
-        while True:
-            numbers.append(codes.setdefault(b[j] << 32 | a[i], len(codes)))
-            if x < y:
-                i += 1
-                x += a_sizes[a[i]]
-            elif y < x:
-                j += 1
-                y += len(b_bytes[j])
-            else:
-                i += 1
-                j += 1
-                groups.append(f"{a[i - 1]}|{b[j - 1]}" if i - i_from == j - j_from == 1 else
-                              f"{','.join(map(str, a[i_from:i]))}|{','.join(map(str, b[j_from:j]))}")
-                if i == len(a):
-                    return (";".join(groups), array("I", numbers).tobytes(),
-                            array("q", (len(a), len(b), len(groups))).tobytes())
-                i_from, j_from = i, j
-                x += a_sizes[a[i]]
-                y += len(b_bytes[j])
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        # Every id as text, followed by each of the separators.
+        self.n_ids = max(len(self.a_sizes), len(self.b_sizes))
+        self.written = [f"{i}{separator}" for separator in ",|;\n" for i in range(self.n_ids)]
+
+    def _encode_a(self, words: list[str]) -> np.ndarray:
+        """Ids of all words in order; only white space at a word's edge could merge with its neighbour's."""
+        ids: list[int] = []
+        start = 0
+        for n in [n for n, word in enumerate(words) if word != word.strip()]:
+            if start < n:
+                ids += self.encode_a(" " + " ".join(words[start:n]))
+            ids += self.encode_a(" " + words[n])
+            start = n + 1
+        if start < len(words):
+            ids += self.encode_a(" " + " ".join(words[start:]))
+        return np.array(ids, np.int64)
+
+    def align(self, words: list[str]) -> AlignedWords:
+        encoded = self.encode_b.encode(words, num_threads=1)
+        whole = np.array([b"".join(map(self.b_bytes.__getitem__, ids)) == b" " + word.encode()
+                          for word, ids in zip(words, encoded)], bool)
+        sizes, groups = np.zeros((len(words), 4), np.int64), np.full(len(words), "", object)
+        if not whole.any():
+            return AlignedWords(whole, sizes, groups.tolist(), np.zeros(0, np.int64))
+        kept = [word for word, good in zip(words, whole) if good]
+        a = self._encode_a(kept)
+        b = np.fromiter(chain.from_iterable(compress(encoded, whole)), np.int64)
+        # Between two neighbouring ends of tokens lies one link: the A token and the B token that share these bytes.
+        ends = np.zeros(self.a_sizes[a].sum() + 1, np.uint8)
+        ends[np.cumsum(self.a_sizes[a])] += 1
+        ends[np.cumsum(self.b_sizes[b])] += 2
+        places = np.flatnonzero(ends)
+        a_after, b_after = np.cumsum(ends[places] & 1, dtype=np.int64), np.cumsum(ends[places] >> 1, dtype=np.int64)
+        a_at, b_at = a_after - (ends[places] & 1), b_after - (ends[places] >> 1)
+        shared = np.flatnonzero(ends[places] == 3)  # where a group ends
+        last = np.searchsorted(places, np.cumsum([len(word.encode()) + 1 for word in kept]))  # link of each word
+        sizes[whole] = np.diff(np.stack(
+            [a_after[last], b_after[last], np.searchsorted(shared, last) + 1, last + 1], axis=1), axis=0, prepend=0)
+
+        # Ids in the order in which they are written: each group's A tokens, then its B tokens.
+        a_until, b_until = a_after[shared], b_after[shared]
+        order = np.empty(len(a) + len(b), np.int64)
+        a_place = np.arange(len(a)) + np.repeat(b_until - np.diff(b_until, prepend=0), np.diff(a_until, prepend=0))
+        b_place = np.arange(len(b)) + np.repeat(a_until, np.diff(b_until, prepend=0))
+        order[a_place], order[b_place] = a, b
+        order[a_place[a_until - 1]] += self.n_ids
+        order[b_place[b_until - 1]] += 2 * self.n_ids
+        order[b_place[b_after[last] - 1]] += self.n_ids
+        groups[whole] = "".join(map(self.written.__getitem__, order.tolist())).split("\n")[:-1]
+        return AlignedWords(whole, sizes, groups.tolist(), b[b_at] << 32 | a[a_at])
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -158,14 +176,16 @@ def _unpacked(blob: bytes, columns: int) -> list[np.ndarray]:
     return np.split(flat[columns:], np.cumsum(flat[:columns])[:-1])
 
 
-def _write_runs(aligner: WordAligner, rows: list[int], links: list[np.ndarray]) -> pa.RecordBatch:
-    """The sorted links of some documents: pairs with their totals, and for each pair its documents."""
-    codes = np.fromiter(aligner.codes, np.int64, len(aligner.codes))
+def _write_runs(codes: np.ndarray, rows: np.ndarray, numbers: np.ndarray, n_links: np.ndarray) -> pa.RecordBatch:
+    """The sorted links of some documents: pairs with their totals, and for each pair its documents.
+
+    ``numbers`` are places in ``codes``, ``n_links`` of them for each of ``rows``.
+    """
     order = np.lexsort((codes, (codes >> 32) % RADIX))
     rank = np.empty(len(codes), np.uint64)
     rank[order] = np.arange(len(codes), dtype=np.uint64)
-    keys = rank[np.concatenate(links)] << np.uint64(32)
-    keys |= np.repeat(np.arange(len(rows), dtype=np.uint64), [len(x) for x in links])
+    keys = rank[numbers] << np.uint64(32)
+    keys |= np.repeat(np.arange(len(rows), dtype=np.uint64), n_links)
     keys.sort()
     first = np.flatnonzero(np.diff(keys, prepend=keys[0] + np.uint64(1)))
     times = np.diff(first, append=len(keys))
@@ -181,8 +201,8 @@ def _write_runs(aligner: WordAligner, rows: list[int], links: list[np.ndarray])
             out["radix"].append(r)
             out["pairs"].append(_packed(pairs[i:j], totals[i:j]))
             # Documents as steps from one to the next compress well.
-            out["links"].append(_packed(np.array(rows), documents[i:j], np.diff(doc[k:m], prepend=0), times[k:m]))
-    return _batch(len(out["radix"]), out | {"run": [rows[0]] * len(out["radix"])})
+            out["links"].append(_packed(rows, documents[i:j], np.diff(doc[k:m], prepend=0), times[k:m]))
+    return _batch(len(out["radix"]), out | {"run": [int(rows[0])] * len(out["radix"])})
 
 
 def _batch(length: int, columns: dict[str, list]) -> pa.RecordBatch:
@@ -191,34 +211,46 @@ def _batch(length: int, columns: dict[str, list]) -> pa.RecordBatch:
         schema=_ALIGNED)
 
 
+def _align_held(aligner: WordAligner, held: list[tuple[int, int | None, np.ndarray]],
+                words: list[str]) -> Iterator[pa.RecordBatch]:
+    """Counts and groups of documents (row, doc_id, places of their words in ``words``), then their links as runs."""
+    aligned = aligner.align(words)
+    counts, digests = np.zeros((len(held), 4), np.int64), [""] * len(held)
+    for n, (_, _, own) in enumerate(held):
+        if len(own) and aligned.whole[own].all():
+            counts[n] = aligned.sizes[own].sum(axis=0)
+            digests[n] = hashlib.sha256(";".join(map(aligned.groups.__getitem__, own.tolist())).encode()).hexdigest()
+    rows, doc_ids, _ = zip(*held)
+    yield _batch(len(held), {"row": rows, "doc_id": doc_ids, "groups_sha256": digests}
+                 | dict(zip(("n_a", "n_b", "n_groups", "n_links"), counts.T)))
+    linked = np.flatnonzero(counts[:, 3])
+    if len(linked):
+        own = np.concatenate([held[n][2] for n in linked])
+        lengths = aligned.sizes[own, 3]
+        first = (np.cumsum(aligned.sizes[:, 3]) - aligned.sizes[:, 3])[own]
+        places = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+        codes, numbers = np.unique(aligned.links, return_inverse=True)
+        yield _write_runs(codes, np.array(rows)[linked], numbers[places], counts[linked, 3])
+
+
 def align_documents(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     """Counts and groups of every document of (row, doc_id, text), and runs of their links."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = WordAligner(byte_level, pieces)
-        rows, links, held = [], [], 0
+        held, size = [], 0
+        places: defaultdict[str, int] = defaultdict()
+        places.default_factory = places.__len__  # words are numbered as they come
         for batch in batches:
-            counts, digests = np.zeros((len(batch), 4), np.int64), []
-            for n, (row, text) in enumerate(zip(batch.column("row").to_pylist(), batch.column("text"))):
-                text = text.as_py()
-                words = aligner.align_text(text) if text else []
-                if not words or None in words:
-                    digests.append("")
-                    continue
-                groups, numbers, sizes = zip(*words)
-                found = np.frombuffer(b"".join(numbers), np.uint32)
-                counts[n, :3] = np.frombuffer(b"".join(sizes), np.int64).reshape(-1, 3).sum(axis=0)
-                counts[n, 3] = len(found)
-                digests.append(hashlib.sha256(";".join(groups).encode()).hexdigest())
-                rows.append(row), links.append(found)
-                held += len(found)
-                if held >= LINKS_IN_A_RUN:
-                    yield _write_runs(aligner, rows, links)
-                    rows, links, held = [], [], 0
-            yield _batch(len(batch), {"row": batch.column("row"), "doc_id": batch.column("doc_id"),
-                                      "groups_sha256": digests}
-                         | dict(zip(("n_a", "n_b", "n_groups", "n_links"), counts.T)))
-        if rows:
-            yield _write_runs(aligner, rows, links)
+            for row, doc_id, text in zip(*(batch.column(c) for c in ("row", "doc_id", "text"))):
+                words = WORD_START.split(text.as_py()) if text.as_py() else []
+                held.append((row.as_py(), doc_id.as_py(), np.fromiter(map(places.__getitem__, words), np.int64, len(words))))
+                size += len(words) + 1
+                if size >= WORDS_IN_A_RUN:
+                    yield from _align_held(aligner, held, list(places))
+                    held, size = [], 0
+                    places.clear()
+        if held:
+            yield from _align_held(aligner, held, list(places))
 
     return docs.mapInArrow(work, _ALIGNED_SQL)
 
