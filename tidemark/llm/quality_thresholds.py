@@ -8,7 +8,9 @@ exact binomial test shows, at the chosen confidence, that it rejects at most
 ``max_false_rejection`` of good documents.  Cutoffs are tested from the most
 lenient to the strictest and testing stops at the first failure, which needs
 no correction within a stratum; across strata the confidence is divided by
-their number (Bonferroni), so all guarantees hold together.
+their number (Bonferroni), so all guarantees hold together.  They cover good
+documents that pass the base rule (enough words, not mostly repeated), which
+rejects on its own.
 
 Defined results: null or empty text has no words and fails the base rule;
 documents of a stratum without enough labelled documents are kept unless
