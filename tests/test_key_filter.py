@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.keyfilter import split_by_filter, worth_filtering
-from tidemark.operators.merge import append_as_written, upsert
+from tidemark.operators.merge import append_as_written, upsert, with_keys, without_keys
+from tidemark.plans.order_refresh import merge_delta
 
 COLUMNS = "order_key long, qty long"
 
@@ -38,6 +39,31 @@ def test_large_and_small_deltas_merge_alike(sides, merge):
     assert large.exceptAll(small).count() == small.exceptAll(large).count() == 0
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_rows_with_and_without_delta_keys_make_up_history(sides, small):
+    history, delta = sides
+    found = with_keys(history, delta, broadcast_keys=small)
+    rest = without_keys(history, delta, broadcast_keys=small)
+    assert found.join(delta, "order_key", "left_anti").count() == 0
+    assert found.unionByName(rest).exceptAll(history).count() == 0
+    assert found.count() + rest.count() == history.count()
+    known = upsert(history, delta, broadcast_keys=small, replaced=found.select("order_key"))
+    assert known.exceptAll(upsert(history, delta, broadcast_keys=small)).count() == 0
+    assert known.count() == delta.count() + rest.count()
+
+
+def test_only_a_filter_of_many_keys_goes_through_the_driver(spark):
+    many = spark.range(1_000_000).selectExpr("id AS order_key", "id AS qty")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = merge_delta(many, many, 1_000_000)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    sent = plan.split("BroadcastExchange")[1:]
+    assert sent and all("bitmap_construct_agg" in part for part in sent)
+
+
 def test_rows_ruled_out_are_not_shuffled(sides):
     history, delta = sides
     _, cannot = split_by_filter(history, "order_key", delta, delta.count())

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # Dimension tables (region codes and the like) are broadcast up to this size.
 DIMENSION_BROADCAST_ROWS = 200_000
-# Key sets (for example the order keys of one delta) are broadcast up to this size.
-KEY_BROADCAST_ROWS = 4_000_000
+# Key sets (for example the order keys of one delta) are broadcast up to this size.  Each
+# broadcast passes through the driver, and a chain of loads makes several a run.
+KEY_BROADCAST_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

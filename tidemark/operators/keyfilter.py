@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 BLOCK_BITS = 32768  # the size of the bitmaps that bitmap_construct_agg builds
 WORD_BITS = 32
 PROBES = 3
-BITS_PER_KEY = 12
+BITS_PER_KEY = 8  # lets about 3 % of other keys through
 # 64 MiB; more keys than half its bits would rule out too little to be worth a second scan.
 MOST_BLOCKS = 2**29 // BLOCK_BITS
 

@@ -36,6 +36,15 @@ def delta_keys(delta: DataFrame, key: str = "order_key") -> DataFrame:
     return delta.select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def with_keys(history: DataFrame, delta: DataFrame, key: str = "order_key",
+              broadcast_keys: bool = False, delta_rows: int | None = None) -> DataFrame:
+    """History rows whose key occurs in the delta: the complement of :func:`without_keys`."""
+    if broadcast_keys:
+        return history.join(F.broadcast(delta.select(key)), key, "left_semi").select(*history.columns)
+    to_join, _ = _matchable(history, delta, key, delta_rows)
+    return to_join.join(delta_keys(delta, key), key, "left_semi").select(*history.columns)
+
+
 def without_keys(history: DataFrame, delta: DataFrame, key: str = "order_key",
                  broadcast_keys: bool | None = None,
                  max_broadcast_rows: int = KEY_BROADCAST_ROWS, delta_rows: int | None = None) -> DataFrame:
@@ -59,9 +68,16 @@ def without_keys(history: DataFrame, delta: DataFrame, key: str = "order_key",
 
 def upsert(history: DataFrame, delta: DataFrame, key: str = "order_key",
            broadcast_keys: bool | None = None,
-           max_broadcast_rows: int = KEY_BROADCAST_ROWS, delta_rows: int | None = None) -> DataFrame:
-    """Delta rows plus the history rows that :func:`without_keys` leaves."""
-    kept = without_keys(history, delta, key, broadcast_keys, max_broadcast_rows, delta_rows)
+           max_broadcast_rows: int = KEY_BROADCAST_ROWS, delta_rows: int | None = None,
+           replaced: DataFrame | None = None) -> DataFrame:
+    """Delta rows plus the history rows that :func:`without_keys` leaves.
+
+    ``replaced`` holds the delta keys that occur in history, where they are known
+    already.  Only they are then compared, and ``broadcast_keys`` and ``delta_rows``
+    are about them.
+    """
+    kept = without_keys(history, delta if replaced is None else replaced, key, broadcast_keys, max_broadcast_rows,
+                        delta_rows)
     return delta.select(*history.columns).unionByName(kept)
 
 

@@ -32,7 +32,7 @@ from tidemark.functions.timestamps import (
 )
 from tidemark.operators.delta import enriched_delta
 from tidemark.operators.joins import KEY_BROADCAST_ROWS, broadcast_if_bounded
-from tidemark.operators.merge import append_as_written, upsert
+from tidemark.operators.merge import append_as_written, upsert, with_keys
 from tidemark.operators.multiset import multiset_difference
 from tidemark.operators.staging import stage_table
 from tidemark.operators.watermark import (
@@ -98,15 +98,19 @@ def run_cutoff(inputs: OrderInputs, hours: int = LOOKBACK_HOURS) -> str | None:
 
 
 def merge_delta(history: DataFrame | None, delta: DataFrame, delta_rows: int,
-                merge: str = "upsert") -> DataFrame:
-    """History merged with a staged delta whose row count is known."""
+                merge: str = "upsert", replaced: DataFrame | None = None) -> DataFrame:
+    """History merged with a staged delta whose row count is known.
+
+    An upsert needs fewer comparisons with the :func:`replaced_rows`, if they are known.
+    """
     if history is None:
         return delta
-    small = delta_rows <= KEY_BROADCAST_ROWS
     if merge == "upsert":
-        return upsert(history, delta, broadcast_keys=small, delta_rows=delta_rows)
+        n = delta_rows if replaced is None else replaced.count()
+        return upsert(history, delta, broadcast_keys=n <= KEY_BROADCAST_ROWS, delta_rows=n, replaced=replaced)
     if merge == "append":
-        return append_as_written(history, delta, broadcast_counts=small, delta_rows=delta_rows)
+        return append_as_written(history, delta, broadcast_counts=delta_rows <= KEY_BROADCAST_ROWS,
+                                 delta_rows=delta_rows)
     raise ValueError(f"unknown merge {merge!r}; use 'upsert' or 'append'")
 
 
@@ -127,13 +131,14 @@ def refresh(inputs: OrderInputs, prefix: str, run_date: dt.date,
     cutoff = run_cutoff(inputs) if use_watermark else cutoff_text
     delta = stage_table(enriched_delta(inputs.feed, inputs.region_map, cutoff), "delta")
     delta_rows = delta.count()
-    history, carry_from, days = inputs.history, None, set()
+    history, carry_from, days, replaced = inputs.history, None, set(), None
     if merge == "upsert" and inputs.history_is_snapshot and copies_possible(delta.sparkSession, inputs.history_path):
         carry_from = inputs.history_path
-        days = {r["order_date"] for r in touched_dates(history, delta, delta_rows).collect()}  # a row a day
+        replaced = replaced_rows(history, delta, delta_rows)
+        days = {r["order_date"] for r in touched_dates(replaced, delta).collect()}  # a row a day
         history = history.where(F.col("order_date").isin(days - {None}) | (
             F.col("order_date").isNull() if None in days else F.lit(False)))
-    merged = merge_delta(history, delta, delta_rows, merge)
+    merged = merge_delta(history, delta, delta_rows, merge, replaced)
     mode = "overwrite" if merge == "upsert" else "append"
     path = publish_snapshot(merged, prefix, run_date, mode=mode, inputs=[inputs.history_path], carry_from=carry_from,
                             rewritten={day and day.isoformat() for day in days}, key="order_key")
@@ -423,14 +428,18 @@ UNION ALL
 """
 
 
-def touched_dates(history: DataFrame, delta: DataFrame, delta_rows: int) -> DataFrame:
-    """Order dates an upsert of ``delta`` changes: its own dates and those of replaced rows.
+def replaced_rows(history: DataFrame, delta: DataFrame, delta_rows: int) -> DataFrame:
+    """Distinct keys and order dates of the history rows that an upsert of ``delta`` replaces, staged.
 
-    Finding replaced rows reads only history's key and date columns.
+    Finding them reads only these two columns of history.
     """
-    keys = delta.select("order_key").where(F.col("order_key").isNotNull())
-    keys = F.broadcast(keys) if delta_rows <= KEY_BROADCAST_ROWS else keys.distinct()
-    replaced = history.select("order_key", "order_date").join(keys, "order_key", "left_semi")
+    found = with_keys(history.select("order_key", "order_date"), delta,
+                      broadcast_keys=delta_rows <= KEY_BROADCAST_ROWS, delta_rows=delta_rows)
+    return stage_table(found.distinct(), "replaced")
+
+
+def touched_dates(replaced: DataFrame, delta: DataFrame) -> DataFrame:
+    """Order dates an upsert of ``delta`` changes: its own dates and those of the :func:`replaced_rows`."""
     return replaced.select("order_date").unionByName(delta.select("order_date")).distinct()
 
 
@@ -447,10 +456,11 @@ def upsert_in_place(spark: SparkSession, history_path: str, delta: DataFrame) ->
     delta = stage_table(delta.select(*[f.name for f in ORDERS_FLAT.fields]), "delta")
     n = delta.count()
     history = read_snapshot(spark, history_path)
-    dates = stage_table(touched_dates(history, delta, n), "touched-dates")
+    replaced = replaced_rows(history, delta, n)
+    dates = stage_table(touched_dates(replaced, delta), "touched-dates")
     affected = history.join(broadcast_if_bounded(dates, KEY_BROADCAST_ROWS), history["order_date"].eqNullSafe(dates["order_date"]),
                             "left_semi")
-    rewrite = stage_table(merge_delta(affected, delta, n, "upsert"), "rewrite")
+    rewrite = stage_table(merge_delta(affected, delta, n, "upsert", replaced), "rewrite")
     (rewrite.hint("rebalance", "order_date").sortWithinPartitions("order_date", "order_key").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
      .option("orc.bloom.filter.columns", "order_key").option("compression", "zlib").orc(history_path))
