@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import assert_same_rows, duck
 from tidemark.plans import order_refresh as orf
 from tidemark.plans.job_requests import decoded_requests
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import ORDER_FEED, REGION_MAP, read_table
 
 
 def _brute_force_replay(base):
@@ -35,6 +35,23 @@ def _brute_force_replay(base):
     return out
 
 
+def test_replay_with_key_sets_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    rows = []  # made-up feed: two new orders a week, then a correction of one of the week before
+    for i, run in enumerate(orf.weekly_run_times()):
+        for days, order in [(4, 2 * i), (3, 2 * i + 1), (2, 2 * i - 2)]:
+            loaded = run - dt.timedelta(days=days)
+            rows.append((order, 1, 2.0, 1, loaded.date(), loaded, "web", None))
+    spark.createDataFrame(rows, ORDER_FEED).write.parquet(f"{tmp_path}/order_feed.parquet")
+    spark.createDataFrame([(1, "CA")], REGION_MAP).write.parquet(f"{tmp_path}/region_map.parquet")
+    monkeypatch.setattr(orf, "KEY_BROADCAST_ROWS", 0)
+    compared, upsert = [], orf.upsert
+    monkeypatch.setattr(orf, "upsert", lambda *a, **k: compared.append(k["delta_rows"]) or upsert(*a, **k))
+    got = [tuple(r)[2:] for r in orf.weekly_refresh_replay(spark, str(tmp_path)).orderBy("run_ts").collect()]
+    # The lookback reads each correction again a week later.
+    assert got == [(3 if i == 0 else 4, 2 * i + 3, 2 * i + 3) for i in range(9)]
+    assert compared == [2] * 8  # only the keys that history holds
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_weekly_replay_matches_brute_force(spark, data_root, folder):
     base = f"{data_root}/{folder}"
